@@ -17,6 +17,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def has_entries(spark: SparkSession, path: str) -> bool:
+    """TRUE when ``path`` is a folder with at least one visible entry (one listing call)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return False
+    for st in fs.listStatus(p):
+        if not st.getPath().getName().startswith((".", "_")):
+            return True
+    return False
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path``."""
+    fs, p = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run."""
     fs, p = _fs_and_path(spark, path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from costlake.operators.merge import merge_upsert
 from costlake.schema import PARTITION_COLUMN
-from costlake.sinks.fs import data_files, path_exists
+from costlake.sinks.fs import data_files, has_entries, path_exists, total_bytes
 
 
 class PartitionedTable:
@@ -28,7 +28,7 @@ class PartitionedTable:
 
     # -- reading -----------------------------------------------------------
     def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/_SUCCESS") or bool(data_files(self.spark, self.path))
+        return path_exists(self.spark, f"{self.path}/_SUCCESS") or has_entries(self.spark, self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
@@ -87,7 +87,7 @@ class PartitionedTable:
         """
         if not self.exists():
             return False
-        total = sum(size for _, size in data_files(self.spark, self.path))
+        total = total_bytes(self.spark, self.path)
         n = max(1, -(-total // target_file_bytes))
         df = self.read()
         # Range partitioning on the date keeps each date in one file unless it
