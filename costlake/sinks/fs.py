@@ -23,7 +23,7 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     if not fs.exists(p):
         return False
     for st in fs.listStatus(p):
-        if not st.getPath().getName().startswith((".", "_")):
+        if not _hidden(st.getPath().getName()):
             return True
     return False
 
@@ -41,18 +41,23 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def _hidden(name: str) -> bool:
+    """Spark's rule: '.' or '_' prefixed names are hidden, partition folders ('k=v') are not."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """(path, bytes) of the visible data files under ``path``, recursively."""
     fs, p = _fs_and_path(spark, path)
     out = []
     if not fs.exists(p):
         return out
+    p = fs.makeQualified(p)
     it = fs.listFiles(p, True)
     while it.hasNext():
         st = it.next()
-        name = st.getPath().getName()
         rel = st.getPath().toString()[len(p.toString()):]
-        if name.startswith((".", "_")) or "/_" in rel or "/." in rel:
+        if any(_hidden(seg) for seg in rel.split("/") if seg):
             continue
         out.append((st.getPath().toString(), int(st.getLen())))
     return out
