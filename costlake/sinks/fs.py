@@ -17,6 +17,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def has_entries(spark: SparkSession, path: str) -> bool:
     """TRUE when ``path`` is a folder with at least one visible entry (one listing call)."""
     fs, p = _fs_and_path(spark, path)
