@@ -33,6 +33,9 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 FILE_COLUMN = "file_name"
+# Spark reads a quoted empty field as NULL unless told otherwise; it is read
+# as this marker instead and turned back into an empty string.
+_EMPTY_MARK = "\u0000"
 
 
 class CsvStore:
@@ -48,7 +51,10 @@ class CsvStore:
 
     def read(self) -> DataFrame:
         reader = self.spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"})
-        return reader.option("emptyValue", "").schema(f"{self.schema}, {FILE_COLUMN} string").csv(self.path)
+        raw = reader.option("emptyValue", _EMPTY_MARK).schema(f"{self.schema}, {FILE_COLUMN} string").csv(self.path)
+        text = {f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"}
+        return raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                            if c in text else F.col(c) for c in raw.columns])
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Write rows (with a file_name column); each named file is replaced whole.
