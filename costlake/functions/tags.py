@@ -16,7 +16,7 @@ def _col(c) -> Column:
 
 def tag_map(tags) -> Column:
     """Tags as a map when the text is a JSON object, else NULL."""
-    return F.from_json(_col(tags), TAG_MAP)
+    return F.from_json(_col(tags), TAG_MAP, {"allowSingleQuotes": "false"})
 
 
 def tag_state(tags) -> Column:

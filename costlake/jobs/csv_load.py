@@ -77,3 +77,13 @@ def csv_period_export(spark: SparkSession, folder: str) -> DataFrame:
     if not store.exists():
         return spark.createDataFrame([], f"file_name string, {PERIOD_FILE_SCHEMA}")
     return store.read().select("file_name", "run_id", *DAILY_COLUMNS)
+
+
+def csv_store_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the CSV store of all finished CSV-sink runs and list its files with rows and KB."""
+    state = csv_store_state(read_table(spark, folder, "load_runs"), read_table(spark, folder, "response_pages"))
+    store = CsvStore(spark, new_path(spark, "csv_store"), DAILY_FILE_SCHEMA)
+    store.write(state)
+    if not store.exists():
+        return spark.createDataFrame([], "file_name string, path string, rows bigint, kb double")
+    return store.file_stats()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from costlake.functions import scope_name
 from costlake.operators.dedup import keep_last, null_safe_on
+from costlake.operators.layout import spread
 from costlake.schema import (EXPORT_COLUMN_NAMES, EXPORT_ROW_KEY, EXPORT_ROW_ORDER,
                              LINE_ITEM_COLUMNS, LINE_ITEM_KEY, PARTITION_COLUMN)
 from costlake.session import new_path
@@ -26,7 +27,7 @@ from costlake.sources.tables import read_table
 
 def latest_export_rows(usage_lines: DataFrame) -> DataFrame:
     """One export row per charge key: the latest by exported_at, export_id, row_no."""
-    return keep_last(usage_lines, EXPORT_ROW_KEY, EXPORT_ROW_ORDER)
+    return keep_last(spread(usage_lines), EXPORT_ROW_KEY, EXPORT_ROW_ORDER)
 
 
 def with_lineage(rows: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:

@@ -66,14 +66,22 @@ def restated_charges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys seen more than once in the exports: copies, restatements and the kept row."""
+    """Keys seen more than once in the exports: copies, restatements and the kept row.
+
+    Rows equal in (export_id, row_no) are whole-row copies, so the rows are
+    first collapsed per (key, export_id, row_no) with their copy count; that
+    partial aggregation is what shuffles, and distinct whole rows are then
+    the collapsed rows of a key.
+    """
     lines = read_table(spark, folder, "usage_lines")
-    whole = F.struct(*[F.col(c) for c in lines.columns])
+    per_row = lines.groupBy(*EXPORT_ROW_KEY, "export_id", "row_no").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("exported_at").alias("exported_at"),
+        F.first("CostInBillingCurrency").alias("cost"))
     kept = F.max(F.struct("exported_at", "export_id", "row_no"))
-    out = lines.groupBy(*EXPORT_ROW_KEY).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct(whole).alias("distinct_rows"),
-        F.count_distinct("export_id").alias("exports"),
-        F.count_distinct("CostInBillingCurrency").alias("costs"), kept.alias("_k"))
+    out = per_row.groupBy(*EXPORT_ROW_KEY).agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_distinct("export_id").alias("exports"), F.count_distinct("cost").alias("costs"),
+        kept.alias("_k"))
     return out.where("rows > 1").select(*EXPORT_ROW_KEY, "rows", "distinct_rows", "exports", "costs",
                                         F.col("_k.export_id").alias("kept_export_id"),
                                         F.col("_k.row_no").alias("kept_row_no"))

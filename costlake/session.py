@@ -17,6 +17,8 @@ BASE_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A JSON object with a repeated key must not fail a whole job.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
@@ -32,9 +34,12 @@ def build_session(master: str | None = None, app_name: str = "costlake",
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; all billing dates are UTC dates."""
+    """Pin the session time zone to UTC (all billing dates are UTC dates) and let
+    repeated JSON keys keep one value instead of failing the job."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.mapKeyDedupPolicy") != "LAST_WIN":
+        spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -78,6 +78,22 @@ class CsvStore:
         self.write(merged.cache())
         return names
 
+    def file_stats(self) -> DataFrame:
+        """Every file of the store with its data rows and size in KB (bytes / 1024).
+
+        Files are listed, not grouped from rows, so header-only files appear
+        with 0 rows.
+        """
+        listing = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                   .option("pathGlobFilter", "*.csv").load(self.path)
+                   .select(F.col("path"), (F.col("length") / 1024.0).alias("kb")))
+        rows = (self.read().select(F.col("_metadata.file_path").alias("path"))
+                .groupBy("path").agg(F.count(F.lit(1)).alias("rows")))
+        out = listing.join(rows, "path", "left")
+        name = F.regexp_extract("path", f"{FILE_COLUMN}=([^/]+)/[^/]+$", 1)
+        return out.select(name.alias(FILE_COLUMN), "path",
+                          F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "kb")
+
     def append(self, batch: DataFrame) -> list[str]:
         """Add a batch's rows to the files it names."""
         names = [r[0] for r in batch.select(FILE_COLUMN).distinct().collect()]

@@ -21,17 +21,23 @@ from costlake.sinks.fs import data_files, has_entries, path_exists, total_bytes
 class PartitionedTable:
     """Create, append to, upsert into, compact, cluster and describe one cost table."""
 
-    def __init__(self, spark: SparkSession, path: str, partition: str = PARTITION_COLUMN):
+    def __init__(self, spark: SparkSession, path: str, partition: str = PARTITION_COLUMN,
+                 merge_schema: bool = False):
+        """``merge_schema`` lets batches add columns: older rows read them as NULL.
+
+        It costs a footer read of every file on each read, so it is off by default.
+        """
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition = partition
+        self.merge_schema = merge_schema
 
     # -- reading -----------------------------------------------------------
     def exists(self) -> bool:
         return path_exists(self.spark, f"{self.path}/_SUCCESS") or has_entries(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.option("mergeSchema", str(self.merge_schema).lower()).parquet(self.path)
 
     def file_count_by_partition(self) -> dict[str, int]:
         counts: dict[str, int] = {}
@@ -41,6 +47,17 @@ class PartitionedTable:
         return counts
 
     # -- writing -----------------------------------------------------------
+    def _aligned(self, current: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Current rows and batch rows with one column set, or an error if the batch adds columns."""
+        extra = [c for c in batch.columns if c not in current.columns]
+        if extra and not self.merge_schema:
+            raise ValueError(f"batch adds columns {extra}; open the table with merge_schema=True")
+        return current, batch
+
+    def overwrite_partitions(self, df: DataFrame) -> None:
+        """Replace exactly the partitions present in ``df``."""
+        self._writer(df, "overwrite").parquet(self.path)
+
     def _writer(self, df: DataFrame, mode: str):
         spread = df.hint("rebalance", self.partition)
         return (spread.write.mode(mode).option("partitionOverwriteMode", "dynamic")
@@ -60,6 +77,7 @@ class PartitionedTable:
         if not self.exists():
             self.create(df)
             return
+        self._aligned(self.read(), df)
         self._writer(df, "append").parquet(self.path)
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> list:
@@ -74,8 +92,8 @@ class PartitionedTable:
         dates = self._touched(batch)
         if not dates:
             return dates
-        current = self.read().where(F.col(self.partition).isin(dates))
-        merged = merge_upsert(current, batch.select(*current.columns), keys)
+        current, batch = self._aligned(self.read().where(F.col(self.partition).isin(dates)), batch)
+        merged = merge_upsert(current, batch, keys)
         self._writer(merged, "overwrite").parquet(self.path)
         return dates
 

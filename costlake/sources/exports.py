@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from costlake.operators.layout import spread
 from costlake.schema import EXPORT_COLUMNS, EXPORT_COLUMN_NAMES
 from costlake.sources.tables import read_table
 
@@ -56,7 +57,7 @@ def _typed(raw: Column, kind: str) -> Column:
 
 def export_records(files: DataFrame) -> DataFrame:
     """(file_id, record_no, raw values by column, typed values, failing columns) per record."""
-    parsed = files.select("file_id", csv_records("csv_text").alias("_recs"))
+    parsed = spread(files).select("file_id", csv_records("csv_text").alias("_recs"))
     recs = parsed.select("file_id", F.col("_recs")[0].alias("_header"),
                          F.posexplode(F.slice("_recs", 2, 1 << 30)).alias("_pos", "_rec"))
     cols = []
@@ -95,7 +96,7 @@ def export_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_inventory(files: DataFrame) -> DataFrame:
     """export_file_stats: records (quarantined included, 0 when header-only) and KB per file."""
-    counts = files.select("file_id", F.greatest(F.size(csv_records("csv_text")) - 1, F.lit(0))
+    counts = spread(files).select("file_id", F.greatest(F.size(csv_records("csv_text")) - 1, F.lit(0))
                           .cast("bigint").alias("records"))
     return files.select("file_id", "file_name", "written_at",
                         (F.octet_length("csv_text") / 1024.0).alias("kb")).join(counts, "file_id") \

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions import usage_date_to_date
-from costlake.operators.dedup import keep_last
+from costlake.operators.layout import spread
 from costlake.sources.tables import read_table
 
 REQUEST_KEY = ["run_id", "scope", "start_date", "end_date"]
@@ -35,10 +35,24 @@ def parse_bodies(pages: DataFrame) -> DataFrame:
     return out.withColumn("body_ok", F.coalesce(ok, F.lit(False)))
 
 
-def chosen_attempts(pages: DataFrame) -> DataFrame:
-    """One row per page that has a usable attempt: the latest 200 with a JSON body."""
-    usable = parse_bodies(pages).where((F.col("http_status") == 200) & F.col("body_ok"))
-    return keep_last(usable, PAGE_KEY, ATTEMPT_ORDER)
+def page_level(pages: DataFrame) -> DataFrame:
+    """One row per page: attempt count, the chosen attempt (or NULL) and the last error.
+
+    ``chosen`` carries the chosen attempt's order fields, declared column
+    names, rows and next link. Decoding and request status both start from
+    this one aggregation, so every body is parsed once.
+    """
+    parsed = parse_bodies(spread(pages))
+    usable = (F.col("http_status") == 200) & F.col("body_ok")
+    chosen = F.struct(*[F.col(c) for c in ATTEMPT_ORDER],
+                      F.transform(F.col("_json.properties.columns"), lambda c: c["name"]).alias("names"),
+                      F.col("_json.properties.rows").alias("rows"),
+                      F.col("_json.properties.nextLink").alias("next_link"))
+    order = F.struct(*[F.col(c) for c in ATTEMPT_ORDER])
+    return parsed.groupBy(*PAGE_KEY).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max(F.when(usable, chosen)).alias("chosen"),
+        F.max_by("error", order).alias("last_error"))
 
 
 def _field(name: str) -> Column:
@@ -46,12 +60,11 @@ def _field(name: str) -> Column:
     return F.get(F.col("_row"), pos - 1)
 
 
-def decode_chosen(chosen: DataFrame) -> DataFrame:
-    """Typed daily cost rows of chosen attempts, with page identity and fetch time."""
-    names = F.transform(F.col("_json.properties.columns"), lambda c: c["name"])
-    exploded = chosen.select(
-        *PAGE_KEY, "page_id", "fetched_at", names.alias("_names"),
-        F.posexplode(F.col("_json.properties.rows")).alias("_pos", "_row"))
+def decode_page_level(pages_level: DataFrame) -> DataFrame:
+    """Typed daily cost rows of every chosen page, with page identity and fetch time."""
+    exploded = pages_level.where(F.col("chosen").isNotNull()).select(
+        *PAGE_KEY, F.col("chosen.page_id").alias("page_id"), F.col("chosen.fetched_at").alias("fetched_at"),
+        F.col("chosen.names").alias("_names"), F.posexplode(F.col("chosen.rows")).alias("_pos", "_row"))
     return exploded.select(
         *PAGE_KEY,
         (F.col("_pos") + 1).cast("int").alias("row_pos"),
@@ -63,33 +76,20 @@ def decode_chosen(chosen: DataFrame) -> DataFrame:
 
 def decode_pages(pages: DataFrame) -> DataFrame:
     """response_decode: every chosen page's rows, typed."""
-    return decode_chosen(chosen_attempts(pages)).drop("page_id", "fetched_at")
+    return decode_page_level(page_level(pages)).drop("page_id", "fetched_at")
 
 
 def response_decode(spark: SparkSession, folder: str) -> DataFrame:
     return decode_pages(read_table(spark, folder, "response_pages"))
 
 
-def request_outcomes(pages: DataFrame) -> DataFrame:
-    """request_status: pages, attempts, decoded rows, status and error per request.
-
-    Failed: a page without a usable attempt, page numbers other than 1..pages,
-    or a last page that still points to a next page. Else empty or ok by rows.
-    """
-    parsed = parse_bodies(pages)
-    usable = (F.col("http_status") == 200) & F.col("body_ok")
-    order = F.struct(*[F.col(c) for c in ATTEMPT_ORDER])
-    chosen = F.struct(*[F.col(c) for c in ATTEMPT_ORDER],
-                      F.coalesce(F.size("_json.properties.rows"), F.lit(0)).alias("rows"),
-                      F.col("_json.properties.nextLink").alias("next_link"))
-    per_page = parsed.groupBy(*PAGE_KEY).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.max(F.when(usable, chosen)).alias("chosen"),
-        F.max_by("error", order).alias("last_error"))
-    per_request = per_page.groupBy(*REQUEST_KEY).agg(
+def outcomes_of(pages_level: DataFrame) -> DataFrame:
+    """Request status from the page-level aggregation."""
+    rows = F.coalesce(F.size("chosen.rows"), F.lit(0))
+    per_request = pages_level.groupBy(*REQUEST_KEY).agg(
         F.count(F.lit(1)).cast("int").alias("pages"),
         F.sum("attempts").cast("int").alias("attempts"),
-        F.coalesce(F.sum("chosen.rows"), F.lit(0)).cast("bigint").alias("data_rows"),
+        F.coalesce(F.sum(rows), F.lit(0)).cast("bigint").alias("data_rows"),
         F.min("page_no").alias("_min_page"),
         F.max("page_no").alias("_max_page"),
         F.count_if(F.col("chosen").isNull()).alias("_missing"),
@@ -103,15 +103,24 @@ def request_outcomes(pages: DataFrame) -> DataFrame:
         F.col("_first_missing.last_error").alias("error"))
 
 
+def request_outcomes(pages: DataFrame) -> DataFrame:
+    """request_status: pages, attempts, decoded rows, status and error per request.
+
+    Failed: a page without a usable attempt, page numbers other than 1..pages,
+    or a last page that still points to a next page. Else empty or ok by rows.
+    """
+    return outcomes_of(page_level(pages))
+
+
 def request_status(spark: SparkSession, folder: str) -> DataFrame:
     return request_outcomes(read_table(spark, folder, "response_pages"))
 
 
 def ok_rows(pages: DataFrame) -> DataFrame:
     """Decoded rows (with fetch time and page id) of requests whose status is 'ok'."""
-    rows = decode_chosen(chosen_attempts(pages))
-    ok = request_outcomes(pages).where(F.col("status") == "ok").select(*REQUEST_KEY)
-    return rows.join(ok, REQUEST_KEY, "left_semi")
+    level = page_level(pages)
+    ok = outcomes_of(level).where(F.col("status") == "ok").select(*REQUEST_KEY)
+    return decode_page_level(level).join(ok, REQUEST_KEY, "left_semi")
 
 
 def undatable_rows(pages: DataFrame) -> DataFrame:
