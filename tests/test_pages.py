@@ -106,3 +106,23 @@ def test_range_batches_drop_undatable_rows(spark):
     assert [(r["_cost_date"], r["PreTaxCost"]) for r in batch] == [(D1, 1.0), (D3, 3.0)]
     assert batch[0]["_ingestion_date"] == T0.date()
     assert run_batches(runs, pages).where(F.col("_cost_date").isNull()).count() == 0
+
+
+def test_restart_run_matches_a_brute_force_search(spark, odd_dir):
+    from costlake.jobs.daily import restart_plan
+    from costlake.sources.tables import read_table
+
+    runs = read_table(spark, odd_dir, "load_runs")
+    pages = read_table(spark, odd_dir, "response_pages")
+    settings = ["mode", "as_of", "target_date", "days", "start_date", "end_date", "scopes", "use_merge",
+                "sink", "output_path"]
+    rows = runs.collect()
+    want = {}
+    for r in rows:
+        if r["finished_at"] is not None:
+            continue
+        later = [o for o in rows if o["started_at"] > r["started_at"]
+                 and all(o[c] == r[c] for c in settings)]
+        want[r["run_id"]] = min(later, key=lambda o: o["started_at"])["run_id"] if later else None
+    got = {r["run_id"]: r["restart_run_id"] for r in restart_plan(runs, pages).collect()}
+    assert got and all(want[k] == v for k, v in got.items())
