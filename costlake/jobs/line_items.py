@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions import scope_name
@@ -67,13 +67,15 @@ def load_export_batch(table: PartitionedTable, batch: DataFrame,
     because a table row never beats a batch row with the same key: batches
     arrive in export order.
     """
-    rows = batch.select(*EXPORT_ROW_ORDER, "source_scope", *EXPORT_COLUMN_NAMES)
-    stats = rows.agg(F.count(F.lit(1)).alias("n")).first()
+    incoming = Observation("incoming")
+    rows = batch.select(*EXPORT_ROW_ORDER, "source_scope", *EXPORT_COLUMN_NAMES).observe(
+        incoming, F.count(F.lit(1)).alias("n"))
     latest = latest_export_rows(rows).cache()
     kept = latest.count()
+    n = int(incoming.get["n"])
     dates = table.upsert(with_lineage(latest, loaded_at), LINE_ITEM_KEY)
     latest.unpersist()
-    return BatchLoad(int(stats["n"]), int(kept), int(stats["n"]) - int(kept), dates)
+    return BatchLoad(n, int(kept), n - int(kept), dates)
 
 
 def line_item_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,20 +191,19 @@ def distinct_scope_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _loaded_in_batches(spark: SparkSession, folder: str) -> PartitionedTable:
-    """A line-item table built by one merge per export month, so it has many files."""
+    """A line-item table built by one merge per quarter of exports, in export order."""
     lines = read_table(spark, folder, "usage_lines")
     table = PartitionedTable(spark, new_path(spark, "line_items"))
-    months = [r[0] for r in lines.select(F.trunc(F.to_date("exported_at"), "month").alias("m"))
-              .distinct().orderBy("m").collect()]
+    quarter = F.trunc(F.to_date("exported_at"), "quarter")
+    quarters = [r[0] for r in lines.select(quarter.alias("q")).distinct().orderBy("q").collect()]
     loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    for m in months:
-        batch = lines.where(F.trunc(F.to_date("exported_at"), "month") == F.lit(m))
-        load_export_batch(table, batch, loaded_at)
+    for q in quarters:
+        load_export_batch(table, lines.where(quarter == F.lit(q)), loaded_at)
     return table
 
 
 def table_compact(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the exports month by month, compact the table, and return its rows."""
+    """Load the exports quarter by quarter, compact the table, and return its rows."""
     table = _loaded_in_batches(spark, folder)
     table.compact()
     return table.read().select(*LINE_ITEM_COLUMNS)
