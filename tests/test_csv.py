@@ -75,3 +75,29 @@ def test_csv_store_replay_equals_single_pass(spark, sf001, scratch):
     replay_csv_runs(spark, some, pages, store)
     cols = ["file_name"] + DAILY_COLUMNS
     assert bag(store.read(), cols) == bag(csv_store_state(some, pages), cols)
+
+
+def test_export_records_match_duckdb_csv_reader(spark, sf001, scratch):
+    import duckdb
+
+    files = read_table(spark, sf001, "export_files").orderBy("file_id").limit(12).collect()
+    con = duckdb.connect()
+    want = {}
+    for f in files:
+        path = os.path.join(scratch, f"{f['file_id']}.csv")
+        with open(path, "w", encoding="utf-8", newline="") as out:
+            out.write(f["csv_text"].lstrip("﻿"))
+        rel = con.execute(
+            "SELECT * FROM read_csv(?, header = true, all_varchar = true, quote = '\"', escape = '\"', "
+            "delim = ',', strict_mode = false, null_padding = true, parallel = false)", [path])
+        names = [d[0] for d in rel.description]
+        for i, rec in enumerate(rel.fetchall(), start=1):
+            want[(f["file_id"], i)] = dict(zip(names, rec))
+    ids = [f["file_id"] for f in files]
+    got = typed_export_rows(read_table(spark, sf001, "export_files").where(F.col("file_id").isin(ids)))
+    rows = {(r["file_id"], r["record_no"]): r for r in got.collect()}
+    assert set(rows) == set(want)
+    for key, rec in want.items():
+        for col in ["SubscriptionId", "ResourceId", "CostCenter", "Tags", "InvoiceSectionName", "ResourceName"]:
+            if col in rec:
+                assert rows[key][col] == (rec[col] if rec[col] != "" else None), (key, col)
