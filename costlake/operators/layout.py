@@ -12,5 +12,10 @@ def spread(df: DataFrame) -> DataFrame:
     spreading it lets the expensive steps that follow (sorting, parsing) use
     every core. Inputs already split wider than the cluster pass unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        # Sessions that do not expose partitions (remote clients) keep the layout.
+        return df
+    return df.repartition(cores) if narrow else df

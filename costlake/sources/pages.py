@@ -1,4 +1,4 @@
-"""Landed API response pages: choose an attempt per page, decode rows, judge requests.
+"""Landed API response pages: choose an attempt per page, decode rows, classify requests.
 
 A request is (run_id, scope, start_date, end_date); its pages are numbered
 from 1 and each page may have been fetched several times (429 retries, server
