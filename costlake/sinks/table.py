@@ -47,12 +47,11 @@ class PartitionedTable:
         return counts
 
     # -- writing -----------------------------------------------------------
-    def _aligned(self, current: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Current rows and batch rows with one column set, or an error if the batch adds columns."""
+    def _check_new_columns(self, current: DataFrame, batch: DataFrame) -> None:
+        """Batches may add columns only to tables opened with ``merge_schema``."""
         extra = [c for c in batch.columns if c not in current.columns]
         if extra and not self.merge_schema:
             raise ValueError(f"batch adds columns {extra}; open the table with merge_schema=True")
-        return current, batch
 
     def overwrite_partitions(self, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``."""
@@ -77,7 +76,7 @@ class PartitionedTable:
         if not self.exists():
             self.create(df)
             return
-        self._aligned(self.read(), df)
+        self._check_new_columns(self.read(), df)
         self._writer(df, "append").parquet(self.path)
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> list:
@@ -92,7 +91,8 @@ class PartitionedTable:
         dates = self._touched(batch)
         if not dates:
             return dates
-        current, batch = self._aligned(self.read().where(F.col(self.partition).isin(dates)), batch)
+        current = self.read().where(F.col(self.partition).isin(dates))
+        self._check_new_columns(current, batch)
         merged = merge_upsert(current, batch, keys)
         self._writer(merged, "overwrite").parquet(self.path)
         return dates
