@@ -17,6 +17,10 @@ BASE_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming aggregation state lives in RocksDB, off the JVM heap, so it can
+    # grow past executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # A JSON object with a repeated key must not fail a whole job.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
