@@ -187,6 +187,7 @@ def distinct_scope_names_of(items: DataFrame) -> DataFrame:
 
 
 def distinct_scope_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scope name in the line items (NULL included) with how many scopes carry it."""
     return distinct_scope_names_of(current_line_items(read_table(spark, folder, "usage_lines")))
 
 

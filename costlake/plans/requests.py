@@ -72,6 +72,7 @@ def plan_requests(runs: DataFrame) -> DataFrame:
 
 
 def request_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorded run expanded into its API requests; invalid settings give one row with valid false."""
     return plan_requests(read_table(spark, folder, "load_runs"))
 
 
@@ -87,6 +88,7 @@ def backfill_days(runs: DataFrame) -> DataFrame:
 
 
 def backfill_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Target days, ascending, of every yesterday and days run."""
     return backfill_days(read_table(spark, folder, "load_runs"))
 
 
@@ -99,6 +101,7 @@ def lifetime_windows(runs: DataFrame) -> DataFrame:
 
 
 def lookback_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Start, end and length of the 13-month window of every lifetime run."""
     return lifetime_windows(read_table(spark, folder, "load_runs"))
 
 
@@ -125,6 +128,7 @@ def export_keys(runs: DataFrame) -> DataFrame:
 
 
 def export_file_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Period label, file-safe scope name and file name of every request of a CSV-sink run."""
     return export_keys(read_table(spark, folder, "load_runs"))
 
 

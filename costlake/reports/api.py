@@ -35,6 +35,7 @@ def first_and_last_figures(pages: DataFrame) -> DataFrame:
 
 
 def preliminary_vs_final(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last figure the API gave per scope, day and currency, and how far the first came after the day."""
     return first_and_last_figures(read_table(spark, folder, "response_pages"))
 
 

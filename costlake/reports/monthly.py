@@ -34,15 +34,18 @@ def daily_cost_of(items: DataFrame) -> DataFrame:
 
 
 def daily_cost_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Pre-tax cost and line count per scope, cost date and currency, the daily grain the API reports."""
     return daily_cost_of(line_items(spark, folder))
 
 
 def monthly_cost_by_subscription(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cost and line count per subscription within each scope and currency."""
     return (line_items(spark, folder).groupBy("_source_scope", "SubscriptionId", "month", "currency")
             .agg(money_sum("CostInBillingCurrency").alias("cost"), F.count(F.lit(1)).alias("line_items")))
 
 
 def cost_by_meter(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cost and quantity per meter category, subcategory and name, with the unit when it is unique."""
     units = F.count_distinct("UnitOfMeasure")
     return (line_items(spark, folder)
             .groupBy(*G, "MeterCategory", "MeterSubCategory", "MeterName")
@@ -51,6 +54,7 @@ def cost_by_meter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cost_by_resource_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cost and resource count per resource group, group names compared without case or padding."""
     items = line_items(spark, folder).withColumn("resource_group", folded("ResourceGroup"))
     return (items.groupBy("_source_scope", "SubscriptionId", "resource_group", "month", "currency")
             .agg(money_sum("CostInBillingCurrency").alias("cost"),
@@ -72,6 +76,7 @@ def top_resources_of(items: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_resources_by_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten costliest resources per scope, month and currency, ranked."""
     return top_resources_of(line_items(spark, folder))
 
 
@@ -89,6 +94,7 @@ def cost_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_cost_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cost per project, environment and team tag value; untagged cost goes to a NULL value."""
     items = line_items(spark, folder)
     tagged = items.select(*G, "CostInBillingCurrency", F.explode(F.array(*[
         F.struct(F.lit(k).alias("tag_key"), tag_value("Tags", k).alias("tag_value"))
@@ -98,6 +104,7 @@ def tag_cost_allocation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def untagged_cost_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cost, cost without usable tags, and its share."""
     items = line_items(spark, folder)
     untagged = ~has_usable_tag("Tags")
     out = items.groupBy(*G).agg(
@@ -108,6 +115,7 @@ def untagged_cost_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cost_center_chargeback(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cost and subscription count per trimmed cost centre."""
     items = line_items(spark, folder).withColumn("cost_center", trimmed_or_null("CostCenter"))
     return (items.groupBy(*G, "cost_center")
             .agg(money_sum("CostInBillingCurrency").alias("cost"),
@@ -115,6 +123,7 @@ def cost_center_chargeback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_section_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost and charge count per billing account, profile, invoice section and billing period."""
     items = line_items(spark, folder)
     # Latest cost date first, then the smallest non-NULL name.
     pick = F.struct(F.datediff(F.lit("9999-12-31").cast("date"), F.col("_cost_date")).alias("age"),
@@ -128,6 +137,7 @@ def invoice_section_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_usage_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly tokens, cost and cost per thousand tokens of each hosted model and token kind."""
     items = line_items(spark, folder).where(F.col("UnitOfMeasure") == "1K Tokens")
     out = items.groupBy(*G, "MeterSubCategory", "MeterName").agg(
         money_sum("Quantity").alias("_qty"), money_sum("CostInBillingCurrency").alias("cost"))
@@ -136,12 +146,14 @@ def token_usage_by_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cost and line count per resource location, compared without case or padding."""
     items = line_items(spark, folder).withColumn("location", folded("ResourceLocation"))
     return (items.groupBy(*G, "location")
             .agg(money_sum("CostInBillingCurrency").alias("cost"), F.count(F.lit(1)).alias("line_items")))
 
 
 def pricing_model_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cost per pricing model and its share of the scope's cost in that currency."""
     out = (line_items(spark, folder).groupBy(*G, "PricingModel")
            .agg(money_sum("CostInBillingCurrency").alias("cost")))
     total = F.sum("cost").over(Window.partitionBy(*G))
@@ -149,6 +161,7 @@ def pricing_model_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refunds_and_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly usage, purchase, refund and other cost, and the net."""
     ct = F.col("ChargeType")
     cost = F.col("CostInBillingCurrency")
 
@@ -164,6 +177,7 @@ def refunds_and_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reservation_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly quantity, cost, resources and subscriptions drawing on each reservation."""
     items = line_items(spark, folder).where((F.col("PricingModel") == "Reservation")
                                             & F.col("ReservationId").isNotNull())
     return (items.groupBy("ReservationId", "month", "currency")
@@ -174,12 +188,14 @@ def reservation_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def marketplace_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cost and line count per marketplace publisher."""
     items = line_items(spark, folder).where(F.col("PublisherType") == "Marketplace")
     return (items.groupBy(*G, "PublisherName")
             .agg(money_sum("CostInBillingCurrency").alias("cost"), F.count(F.lit(1)).alias("line_items")))
 
 
 def resource_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last charged day, active days, cost and scopes of each resource per currency."""
     items = line_items(spark, folder).where(F.col("ResourceId").isNotNull())
     return (items.groupBy(F.lower("ResourceId").alias("resource"), "currency")
             .agg(F.min("_cost_date").alias("first_date"), F.max("_cost_date").alias("last_date"),
@@ -189,6 +205,7 @@ def resource_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_resources_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Resources charged for the first time, per subscription and month, with their first month's cost."""
     items = line_items(spark, folder).where(F.col("ResourceId").isNotNull()) \
         .withColumn("resource", F.lower("ResourceId"))
     first = (items.groupBy("resource")
@@ -203,6 +220,7 @@ def new_resources_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Charged unit prices per meter and month against the catalog list price."""
     catalog = read_table(spark, folder, "meter_catalog").select("MeterId", F.col("unit_price").alias("list_price"))
     items = line_items(spark, folder).where((F.col("ChargeType") == "Usage")
                                             & F.col("EffectivePrice").isNotNull())

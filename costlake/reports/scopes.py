@@ -20,6 +20,7 @@ def all_scope_strings(scopes: DataFrame, runs: DataFrame, pages: DataFrame) -> D
 
 
 def scope_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Display name of every scope string that is registered, typed into a run, or requested."""
     strings = all_scope_strings(read_table(spark, folder, "billing_scopes"),
                                 read_table(spark, folder, "load_runs"),
                                 read_table(spark, folder, "response_pages"))
@@ -27,6 +28,7 @@ def scope_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scope_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Display names shared by several registered scopes, with those scopes and their kinds."""
     scopes = read_table(spark, folder, "billing_scopes")
     return (scopes.groupBy(scope_name("scope_id").alias("scope_name"))
             .agg(F.sort_array(F.collect_set("scope_id")).alias("scopes"),
@@ -35,6 +37,7 @@ def scope_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scope_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Every registered scope with each enclosing scope above it and its depth."""
     return ancestors(read_table(spark, folder, "billing_scopes"))
 
 

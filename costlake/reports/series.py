@@ -24,10 +24,12 @@ def _day(c: str = "_cost_date"):
 
 
 def daily_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cost per scope and currency, the input of the time-series reports."""
     return daily_cost_of(line_items(spark, folder)).select(*S, "_cost_date", "PreTaxCost")
 
 
 def day_over_day_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's cost against the previous calendar day of the same scope and currency."""
     d = daily_series(spark, folder).withColumn("_d", _day())
     prev_frame = Window.partitionBy(*S).orderBy("_d").rangeBetween(-1, -1)
     out = d.withColumn("prev_cost", F.max("PreTaxCost").over(prev_frame))
@@ -38,6 +40,7 @@ def day_over_day_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_to_date_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Running month-to-date cost per scope and currency for every day with cost."""
     d = daily_series(spark, folder).withColumn("_m", F.trunc("_cost_date", "month"))
     w = (Window.partitionBy(*S, "_m").orderBy("_cost_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -47,6 +50,7 @@ def month_to_date_running_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trailing_7day_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-calendar-day trailing average of daily cost, missing days counting as zero."""
     d = daily_series(spark, folder).withColumn("_d", _day())
     w = Window.partitionBy(*S).orderBy("_d").rangeBetween(-6, 0)
     return d.select(*S, "_cost_date", (F.coalesce(F.sum("PreTaxCost").over(w), F.lit(0.0)) / 7).alias("avg_7d"),
@@ -54,6 +58,7 @@ def trailing_7day_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monday-based weekly cost per scope and currency, against the previous week."""
     weeks = (daily_series(spark, folder).groupBy(*S, week_start("_cost_date").alias("week"))
              .agg(money_sum("PreTaxCost").alias("cost")))
     w = Window.partitionBy(*S).orderBy(_day("week")).rangeBetween(-7, -7)
@@ -62,6 +67,7 @@ def weekly_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Average cost per weekday (1 = Monday) over the days with cost, per scope and currency."""
     d = daily_series(spark, folder)
     return (d.groupBy(*S, (F.weekday("_cost_date") + 1).cast("int").alias("weekday"))
             .agg(F.avg("PreTaxCost").alias("avg_cost"), F.count(F.lit(1)).cast("int").alias("days")))

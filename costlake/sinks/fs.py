@@ -13,11 +13,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """TRUE when ``path`` exists."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """TRUE when ``path`` is a folder."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 

@@ -87,10 +87,12 @@ def quarantined_records(files: DataFrame) -> DataFrame:
 
 
 def export_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed 41-column records of every export file; records failing their types are left out."""
     return typed_export_rows(read_table(spark, folder, "export_files"))
 
 
 def export_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of export files whose non-empty values fail their type, one row per failing column."""
     return quarantined_records(read_table(spark, folder, "export_files"))
 
 
@@ -104,6 +106,7 @@ def file_inventory(files: DataFrame) -> DataFrame:
 
 
 def export_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export file with its record count and size in KB."""
     return file_inventory(read_table(spark, folder, "export_files"))
 
 
@@ -121,4 +124,5 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 
 def export_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct export header with its files, time span, and missing and extra columns."""
     return header_drift(read_table(spark, folder, "export_files"))

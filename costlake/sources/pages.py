@@ -80,6 +80,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 
 
 def response_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed daily cost rows of every landed response page."""
     return decode_pages(read_table(spark, folder, "response_pages"))
 
 
@@ -113,6 +114,7 @@ def request_outcomes(pages: DataFrame) -> DataFrame:
 
 
 def request_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages, attempts, decoded rows, status and error of every landed request."""
     return request_outcomes(read_table(spark, folder, "response_pages"))
 
 
@@ -132,6 +134,7 @@ def undatable_rows(pages: DataFrame) -> DataFrame:
 
 
 def cost_date_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded rows of loaded requests whose usage date is not a real day, and what the load does with each."""
     return undatable_rows(read_table(spark, folder, "response_pages"))
 
 
@@ -157,4 +160,5 @@ def fetch_problems(pages: DataFrame) -> DataFrame:
 
 
 def fetch_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Throttling, server errors, time-outs, unknown scopes, bad bodies, retried pages and failed requests per run."""
     return fetch_problems(read_table(spark, folder, "response_pages"))

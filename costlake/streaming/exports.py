@@ -24,6 +24,7 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 def start_export_ingest(files: DataFrame, rows_path: str, quarantine_path: str, checkpoint: str,
                         available_now: bool = True):
+    """Start parsing streamed export files into typed rows and quarantined records."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
         recs = export_records(batch).cache()
         good = recs.where(F.size("_bad_columns") == 0).select("file_id", "record_no", *EXPORT_COLUMN_NAMES)
@@ -49,6 +50,7 @@ def read_output(spark: SparkSession, path: str, schema: str = QUARANTINE_SCHEMA)
 
 
 def export_file_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the export files of ``folder`` and read back the typed rows."""
     rows_path, quarantine_path = new_path(spark, "export_rows"), new_path(spark, "export_quarantine")
     q = start_export_ingest(table_stream(spark, folder, "export_files"), rows_path, quarantine_path,
                             new_path(spark, "checkpoint"))
