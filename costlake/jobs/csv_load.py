@@ -45,12 +45,12 @@ def replay_csv_runs(spark: SparkSession, runs: DataFrame, pages: DataFrame, stor
              .orderBy("started_at", "run_id").select("run_id", "use_merge").collect())
     for r in order:
         batch = daily_file_name(batches.where(F.col("run_id") == r["run_id"]).select(*DAILY_COLUMNS)).cache()
-        if batch.isEmpty():
-            continue
-        if r["use_merge"]:
-            store.upsert(batch, DAILY_KEY)
-        else:
-            store.append(batch)
+        if not batch.isEmpty():
+            if r["use_merge"]:
+                store.upsert(batch, DAILY_KEY)
+            else:
+                store.append(batch)
+        batch.unpersist()
 
 
 PERIOD_FILE_SCHEMA = f"run_id bigint, {DAILY_FILE_SCHEMA}"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costlake.session import work_dir
+
 
 def ancestors(nodes: DataFrame, node: str = "scope_id", parent: str = "parent_scope",
               max_depth: int | None = None) -> DataFrame:
@@ -20,6 +22,7 @@ def ancestors(nodes: DataFrame, node: str = "scope_id", parent: str = "parent_sc
                             F.lit(1).alias("depth"),
                             F.array(F.col("_child"), F.col("_parent")).alias("_path"))
     found = frontier
+    cached = []
     limit = max_depth if max_depth is not None else links.count() + 1
     level = 1
     while level < limit:
@@ -28,9 +31,16 @@ def ancestors(nodes: DataFrame, node: str = "scope_id", parent: str = "parent_sc
                 .select(node, F.col("_parent").alias("ancestor"), (F.col("depth") + 1).alias("depth"),
                         F.array_append(F.col("_path"), F.col("_parent")).alias("_path")))
         step = step.cache()
+        cached.append(step)
         if step.isEmpty():
             break
         found = found.unionByName(step)
         frontier = step
         level += 1
-    return found.select(node, "ancestor", F.col("depth").cast("int").alias("depth"))
+    # Write the result to the shared checkpoint folder so that the cached
+    # levels can be released and the plan no longer carries one join per level.
+    work_dir(nodes.sparkSession)
+    result = found.select(node, "ancestor", F.col("depth").cast("int").alias("depth")).checkpoint(eager=True)
+    for step in cached:
+        step.unpersist()
+    return result

@@ -75,7 +75,7 @@ class CsvStore:
             return names
         current = self.read().where(F.col(FILE_COLUMN).isin(names))
         merged = merge_upsert(current, batch.select(*current.columns), keys)
-        self.write(merged.cache())
+        self.write(merged)
         return names
 
     def file_stats(self) -> DataFrame:
@@ -101,5 +101,5 @@ class CsvStore:
             self.write(batch)
             return names
         current = self.read().where(F.col(FILE_COLUMN).isin(names))
-        self.write(current.unionByName(batch.select(*current.columns)).cache())
+        self.write(current.unionByName(batch.select(*current.columns)))
         return names
