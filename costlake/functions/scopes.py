@@ -11,7 +11,7 @@ def _col(c) -> Column:
 
 
 def scope_name(scope) -> Column:
-    """Short display name of a scope path, by the loader's naming rule.
+    """Short display name of a scope path, by the naming rule of the cost tables.
 
     Split at '/'. If a segment is exactly 'subscriptions' and another segment
     follows the first such one: 'subscription-' plus the first 8 characters of
