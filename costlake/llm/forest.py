@@ -33,7 +33,7 @@ class Forest:
         draw = np.random.default_rng(seed)
         for _ in range(TREES):
             self.roots.append(self._grow(sample, np.arange(len(sample)), draw))
-        self.normals = np.array(self.normals).reshape(len(self.offsets), -1)
+        self.normals = np.array(self.normals).reshape(len(self.offsets), sample.shape[1])
         self.offsets, self.children = np.array(self.offsets), np.array(self.children, np.int64).reshape(-1, 2)
 
     def _grow(self, sample: np.ndarray, rows: np.ndarray, draw) -> int:
@@ -133,7 +133,8 @@ def nearest(vectors: DataFrame, k: int = 5, query_rate: int = QUERY_RATE) -> Dat
                     own = np.concatenate([v for _, v in asking])
                     lengths = np.linalg.norm(own, axis=1)
                     best = Best(np.concatenate([i for i, _ in asking]), k)
-                scores = own @ vectors.T / (lengths[:, None] * np.linalg.norm(vectors, axis=1))
+                # Unlike a matrix product, this sums every pair in one order, so equal vectors score exactly alike.
+                scores = np.einsum("ij,kj->ik", own, vectors) / (lengths[:, None] * np.linalg.norm(vectors, axis=1))
                 best.add(np.arange(len(own)), ids, scores)
         if best:
             yield best.batch(pa.float64())
