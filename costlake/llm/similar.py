@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 from costlake.llm.components import components
 from costlake.llm.tables import read, stored
 from costlake.llm.words import BASE, mix, shingle_sets
+from costlake.session import new_path
+from costlake.sinks.fs import delete_own
 
 #: Sets of one task's group at most; larger groups are split.
 GROUP_ROWS = 1000
 #: Sets in one block of the token-group matrix.
 BLOCK_ROWS = 16
+#: Percent of similarity from which on the parts of a set are its keys; they hold seven shingles or more.
+PARTS_FROM = 87
 ODD = np.uint64(0xD1342543DE82EF95)
 
 
@@ -60,13 +64,18 @@ class Sizes:
 
 
 def set_keys(shingles: np.ndarray, sizes: Sizes) -> np.ndarray:
-    """Hashes of the parts of a sorted set. Two linked sets that differ share one at least.
+    """Keys of a sorted set: two linked sets that differ share one at least.
 
-    Where a part is empty, equal emptiness proves little; such a set adds its smallest shingles, as many as
-    make two linked sets share one.
+    They are hashes of the set's parts. Where a part is empty, equal emptiness proves little; such a set adds its
+    smallest shingles, as many as make two linked sets share one. Keys are told apart by size class, so that only sets
+    of comparable size meet. At thresholds at which parts would hold too few
+    shingles to tell sets apart, these smallest shingles are the only keys.
     """
     if not len(shingles):
         return shingles
+    prefix = len(shingles) - -(-len(shingles) * sizes.percent // 100) + 1
+    if sizes.percent < PARTS_FROM:
+        return np.concatenate([mix(shingles[:prefix] + mix(np.array([band + 1], np.uint64))) for band, _ in sizes.of(len(shingles))])
     sums = np.zeros(len(shingles) + 1, np.uint64)
     np.cumsum(mix(shingles ^ ODD), out=sums[1:])
     found = []
@@ -80,8 +89,7 @@ def set_keys(shingles: np.ndarray, sizes: Sizes) -> np.ndarray:
         full = cuts[1:] > cuts[:-1]
         found.append(mix((sums[cuts[1:]] - sums[cuts[:-1]])[full] + place[full]))
         if not full.all():
-            prefix = len(shingles) - -(-len(shingles) * sizes.percent // 100) + 1
-            found.append(mix(shingles[:prefix] + np.uint64(band + 1) * BASE))
+            found.append(mix(shingles[:prefix] + mix(np.array([band + 1], np.uint64))))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -198,16 +206,20 @@ def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     Shingles and sets are told apart by 64-bit hashes.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_hash"))
-    profile = stored(docs.mapInArrow(_profiles(width, percent),
+    spark = docs.sparkSession
+    keyed_path = new_path(spark, "shingle-keys")
+    keyed = stored(docs.mapInArrow(_profiles(width, percent),
                                      "doc_id long, row_hash long, n_shingles long, node long, keys array<long>"),
-                     "shingle-sets")
+                   "shingle-keys", keyed_path)
+    profile = stored(keyed.drop("keys"), "shingle-sets")
     nodes = profile.filter("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("row_hash").alias("example"))
-    alone = profile.filter("size(keys) > 0").groupBy("node").agg(F.first("keys").alias("keys"))
+    alone = keyed.filter("size(keys) > 0").groupBy("node").agg(F.first("keys").alias("keys"))
     by_key = Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
     meets = stored(alone.select("node", F.explode("keys").alias("key"))
                    .select("node", F.first("node").over(by_key).alias("leader"))
                    .filter("node != leader").distinct(), "meetings")
+    delete_own(spark, keyed_path)  # the largest table of the job, and no longer needed
     links = group_links(meets, _example_texts(docs, nodes, meets), width, percent)
     roots = components(links)
     named = nodes.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
@@ -246,7 +258,9 @@ def group_links(meets: DataFrame, texts: DataFrame, width: int, percent: int) ->
     full. A larger one is dealt out in parts that hold the leader each: whatever connects to the leader is
     one component, and only the nodes left over are then compared with all parts.
     """
-    texts = stored(texts, "group-texts")
+    spark = texts.sparkSession
+    texts_path = new_path(spark, "group-texts")
+    texts = stored(texts, "group-texts", texts_path)
     sizes = stored(meets.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts")), "groups")
     members = meets.join(sizes, "leader").select(
         "node", "leader", "parts", F.expr("cast(pmod(xxhash64(node), parts) as int)").alias("part"))
@@ -258,6 +272,7 @@ def group_links(meets: DataFrame, texts: DataFrame, width: int, percent: int) ->
     left = tested.filter("b IS NULL").select("leader", F.col("a").alias("node")).distinct().join(
         sizes.filter("parts > 1"), "leader")
     if left.isEmpty():
+        delete_own(spark, texts_path)
         return links
     blocks = left.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("blocks"))
     asking = (left.join(blocks, "leader")
@@ -267,7 +282,8 @@ def group_links(meets: DataFrame, texts: DataFrame, width: int, percent: int) ->
     asked = (members.join(blocks, "leader")
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("node", "leader", F.expr("part * blocks + block").alias("part"), F.lit(False).alias("asks")))
-    more = _grouped_links(asking.union(asked).join(texts, "node"), width, percent)
+    more = stored(_grouped_links(asking.union(asked).join(texts, "node"), width, percent), "more-links")
+    delete_own(spark, texts_path)
     return links.union(more.filter("b IS NOT NULL").select("a", "b"))
 
 

@@ -12,11 +12,11 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to the shared work folder and read again.
+def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """``df`` written as Parquet to the shared work folder, or a new ``path`` in it, and read again.
 
     The written table cuts the lineage, so a lost executor costs only the tasks that read it.
     """
-    path = new_path(df.sparkSession, name)
+    path = path or new_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
