@@ -16,14 +16,21 @@ def _col(c) -> Column:
 
 def tag_map(tags) -> Column:
     """Tags as a map when the text is a JSON object, else NULL."""
-    return F.from_json(_col(tags), TAG_MAP, {"allowSingleQuotes": "false"})
+    return _whole(tags, f"array<{TAG_MAP}>")
+
+
+def _whole(text, kind: str) -> Column:
+    """The one JSON value that ``text`` consists of, or NULL: inside brackets, anything after it is an error
+    or a second element."""
+    found = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), kind, {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, F.get(found, 0))
 
 
 def tag_state(tags) -> Column:
     """null, empty, invalid (not JSON), not_object, empty_object or ok."""
     t = _col(tags)
     m = tag_map(t)
-    is_json = F.get_json_object(t, "$").isNotNull() | (F.lower(strip_ws(t)) == "null")
+    is_json = _whole(t, "array<string>").isNotNull() | (strip_ws(t) == "null")
     return (F.when(t.isNull(), "null")
             .when(strip_ws(t) == "", "empty")
             .when(m.isNotNull() & (F.size(m) == 0), "empty_object")

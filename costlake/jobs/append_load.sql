@@ -87,7 +87,7 @@ dated AS (
 batches AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY run_id, scope, cost_date, Currency
-                                 ORDER BY start_date DESC, page_no DESC, row_pos DESC) AS k
+                                 ORDER BY page_no DESC, row_pos DESC, start_date DESC) AS k
     FROM (SELECT *, CASE WHEN mode IN ('yesterday', 'date', 'days') THEN coalesce(own_date, start_date)
                          ELSE own_date END AS cost_date FROM dated)
     WHERE cost_date IS NOT NULL)

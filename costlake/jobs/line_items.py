@@ -12,35 +12,48 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions import scope_name
 from costlake.operators.dedup import keep_last, null_safe_on
-from costlake.operators.layout import spread
 from costlake.schema import (EXPORT_COLUMN_NAMES, EXPORT_ROW_KEY, EXPORT_ROW_ORDER,
                              LINE_ITEM_COLUMNS, LINE_ITEM_KEY, PARTITION_COLUMN)
 from costlake.session import new_path
+from costlake.sinks.fs import delete_own
 from costlake.sinks.table import PartitionedTable
+from costlake.sources.exports import export_records
 from costlake.sources.tables import read_table
 
 
 def latest_export_rows(usage_lines: DataFrame) -> DataFrame:
     """One export row per charge key: the latest by exported_at, export_id, row_no."""
-    return keep_last(spread(usage_lines), EXPORT_ROW_KEY, EXPORT_ROW_ORDER)
+    return keep_last(usage_lines, EXPORT_ROW_KEY, EXPORT_ROW_ORDER)
 
 
 def with_lineage(rows: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Export rows as line-item table rows: 41 columns plus lineage, in table order."""
     ts = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
-    return rows.select(
-        *EXPORT_COLUMN_NAMES,
-        F.col("source_scope").alias("_source_scope"),
-        scope_name("source_scope").alias("_source_scope_name"),
-        ts.cast("timestamp").alias("_ingestion_timestamp"),
-        F.to_date(ts.cast("timestamp")).alias("_ingestion_date"),
-        F.col("Date").alias("_cost_date"),
-    )
+    return rows.select(*EXPORT_COLUMN_NAMES, *_lineage(ts))
+
+
+def _lineage(ts: Column, cost_date: str = "Date") -> list[Column]:
+    return [F.col("source_scope").alias("_source_scope"),
+            scope_name("source_scope").alias("_source_scope_name"),
+            ts.cast("timestamp").alias("_ingestion_timestamp"),
+            F.to_date(ts.cast("timestamp")).alias("_ingestion_date"),
+            F.col(cost_date).alias("_cost_date")]
+
+
+# The order columns as the table stores them, so that a later merge can tell which row is newer.
+STORED_ORDER = ["_exported_at", "_export_id", "_row_no"]
+
+
+def with_order(rows: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Export rows as stored table rows: line-item columns and the order columns."""
+    wanted = dict(zip(STORED_ORDER, EXPORT_ROW_ORDER))
+    ts = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
+    return rows.select(*EXPORT_COLUMN_NAMES, *_lineage(ts), *[F.col(c).alias(n) for n, c in wanted.items()])
 
 
 def current_line_items(usage_lines: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -63,26 +76,92 @@ def load_export_batch(table: PartitionedTable, batch: DataFrame,
 
     Repeated and superseded rows are dropped before the merge (and counted);
     matched keys are replaced whole; only the batch's dates are rewritten;
-    the table is created when absent. Loading a batch again changes nothing,
-    because a table row never beats a batch row with the same key: batches
-    arrive in export order.
+    the table is created when absent. The table stores what decides which row is
+    newer, so batches may come in any order and more than once.
     """
     incoming = Observation("incoming")
     rows = batch.select(*EXPORT_ROW_ORDER, "source_scope", *EXPORT_COLUMN_NAMES).observe(
         incoming, F.count(F.lit(1)).alias("n"))
-    latest = latest_export_rows(rows).cache()
-    kept = latest.count()
-    n = int(incoming.get["n"])
-    dates = table.upsert(with_lineage(latest, loaded_at), LINE_ITEM_KEY)
-    latest.unpersist()
-    return BatchLoad(n, int(kept), n - int(kept), dates)
+    return _merged(table, with_order(latest_export_rows(rows), loaded_at), incoming)
+
+
+def _merged(table: PartitionedTable, latest: DataFrame, incoming: Observation) -> BatchLoad:
+    """Store the batch's latest rows, count them, and merge them into the table."""
+    spark = latest.sparkSession
+    staged = new_path(spark, "batch")
+    latest.write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    kept, n = rows.count(), int(incoming.get["n"] or 0)
+    dates = table.upsert(rows, LINE_ITEM_KEY, STORED_ORDER)
+    delete_own(spark, staged)
+    return BatchLoad(n, kept, n - kept, dates)
+
+
+def export_file_lines(files: DataFrame) -> DataFrame:
+    """Typed records of export files with their scope, cost date and order (file time, file id, record).
+
+    The cost date is the record's Date, or else the day the file's period label names; it may be NULL.
+    """
+    records = export_records(files, ("scope", "written_at", "period_label")).where(F.size("_bad_columns") == 0)
+    label_day = F.when(F.col("period_label").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date("period_label", "yyyy-MM-dd"))
+    return records.select(*EXPORT_COLUMN_NAMES, F.col("scope").alias("source_scope"), F.coalesce("Date", label_day).alias("_day"),
+                          F.col("written_at").alias("exported_at"), F.col("file_id").alias("export_id"),
+                          F.col("record_no").alias("row_no"))
+
+
+def load_export_files(table: PartitionedTable, files: DataFrame, loaded_at: dt.datetime | None = None) -> BatchLoad:
+    """Merge the records of CSV export files into the line-item table, latest record of each charge first.
+
+    Records that fail typing are quarantined (see ``quarantined_records``), records without any cost date are left out;
+    dropped_rows counts the latter with the superseded ones.
+    """
+    incoming = Observation("incoming")
+    lines = export_file_lines(files).observe(incoming, F.count(F.lit(1)).alias("n"))
+    ts = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
+    rows = lines.where(F.col("_day").isNotNull()).select(
+        *EXPORT_COLUMN_NAMES, *_lineage(ts, "_day"), *[F.col(c).alias(n) for n, c in zip(STORED_ORDER, EXPORT_ROW_ORDER)])
+    return _merged(table, keep_last(rows, LINE_ITEM_KEY, STORED_ORDER), incoming)
+
+
+def export_file_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every CSV export file of ``folder`` into a new line-item table and read it back."""
+    table = PartitionedTable(spark, new_path(spark, "file_line_items"))
+    load_export_files(table, read_table(spark, folder, "export_files"), dt.datetime.now(dt.timezone.utc))
+    return table.read().select(*LINE_ITEM_COLUMNS)
+
+
+def files_against_lines(files: DataFrame, usage_lines: DataFrame) -> DataFrame:
+    """Charges of export files beside the current line items of the same scopes and days.
+
+    status is match, changed, file_only or line_only. A file covers the day of its label even without records.
+    """
+    key = ["_source_scope", "_cost_date", "ResourceId", "MeterId", "SubscriptionId"]
+    order = ["exported_at", "export_id", "row_no"]
+    ours = keep_last(export_file_lines(files).withColumnRenamed("source_scope", "_source_scope")
+                     .withColumn("_cost_date", F.col("Date")), key, order).select(
+        *key, F.col("CostInBillingCurrency").alias("file_cost"), F.lit(True).alias("in_file"))
+    label = F.when(F.col("period_label").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date("period_label", "yyyy-MM-dd"))
+    covered = (ours.select("_source_scope", "_cost_date")
+               .union(files.select("scope", label).where(label.isNotNull())).distinct())
+    lines = current_line_items(usage_lines).select(*key, F.col("CostInBillingCurrency").alias("line_cost"), F.lit(True).alias("in_lines"))
+    theirs = lines.join(covered, null_safe_on(lines, covered, key[:2]), "left_semi")
+    both = ours.join(theirs, null_safe_on(ours, theirs, key), "full")
+    status = (F.when(F.isnull("in_lines"), "file_only").when(F.isnull("in_file"), "line_only")
+              .when(F.col("file_cost").eqNullSafe(F.col("line_cost")), "match").otherwise("changed"))
+    return both.select(*[F.when(F.col("in_file"), ours[c]).otherwise(theirs[c]).alias(c) for c in key],
+                       "file_cost", "line_cost", (F.col("file_cost") - F.col("line_cost")).alias("diff"), status.alias("status"))
+
+
+def export_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges of CSV export files compared with the current line items."""
+    return files_against_lines(read_table(spark, folder, "line_export_files"), read_table(spark, folder, "usage_lines"))
 
 
 def line_item_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every export row of ``folder`` into a new line-item table and read it back."""
     lines = read_table(spark, folder, "usage_lines")
     table = PartitionedTable(spark, new_path(spark, "line_items"))
-    load_export_batch(table, lines, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    load_export_batch(table, lines, dt.datetime.now(dt.timezone.utc))
     return table.read().select(*LINE_ITEM_COLUMNS)
 
 
@@ -172,7 +251,7 @@ def scope_period_slice(spark: SparkSession, folder: str, scopes: list[str] | Non
 def _loaded_table(spark: SparkSession, folder: str) -> PartitionedTable:
     lines = read_table(spark, folder, "usage_lines")
     table = PartitionedTable(spark, new_path(spark, "line_items"))
-    load_export_batch(table, lines, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    load_export_batch(table, lines, dt.datetime.now(dt.timezone.utc))
     return table
 
 
@@ -191,21 +270,18 @@ def distinct_scope_names(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_scope_names_of(current_line_items(read_table(spark, folder, "usage_lines")))
 
 
-def _loaded_in_batches(spark: SparkSession, folder: str) -> PartitionedTable:
-    """A line-item table built by one merge per quarter of exports, in export order."""
-    lines = read_table(spark, folder, "usage_lines")
+def _appended_table(spark: SparkSession, folder: str, parts: int = 3) -> PartitionedTable:
+    """The line-item table built by appends that each add files of their own to most cost dates."""
+    items = current_line_items(read_table(spark, folder, "usage_lines"), dt.datetime.now(dt.timezone.utc))
     table = PartitionedTable(spark, new_path(spark, "line_items"))
-    quarter = F.trunc(F.to_date("exported_at"), "quarter")
-    quarters = [r[0] for r in lines.select(quarter.alias("q")).distinct().orderBy("q").collect()]
-    loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    for q in quarters:
-        load_export_batch(table, lines.where(quarter == F.lit(q)), loaded_at)
+    for k in range(parts):
+        table.append(items.where(F.pmod(F.xxhash64("ResourceId", "MeterId"), F.lit(parts)) == k))
     return table
 
 
 def table_compact(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the exports quarter by quarter, compact the table, and return its rows."""
-    table = _loaded_in_batches(spark, folder)
+    """Load the exports by several appends, compact the table, and return its rows."""
+    table = _appended_table(spark, folder)
     table.compact()
     return table.read().select(*LINE_ITEM_COLUMNS)
 
@@ -213,5 +289,8 @@ def table_compact(spark: SparkSession, folder: str) -> DataFrame:
 def table_zorder(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exports, cluster on subscription, resource group and service, return the rows."""
     table = _loaded_table(spark, folder)
-    table.zorder(["SubscriptionId", "ResourceGroup", "ServiceName"])
+    size = table.read().agg(F.count("*").alias("rows"), F.count_distinct("_cost_date").alias("dates")).first()
+    # About four files for an average date, none above a million rows.
+    per_file = max(1, min(1_000_000, size["rows"] // (4 * max(1, size["dates"]))))
+    table.zorder(["SubscriptionId", "ResourceGroup", "ServiceName"], target_file_rows=per_file)
     return table.read().select(*LINE_ITEM_COLUMNS)

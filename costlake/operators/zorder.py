@@ -1,29 +1,30 @@
-"""Z-order keys: order-preserving column ranks with interleaved bits."""
+"""Z-order keys: order-preserving column buckets with interleaved bits."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def rank_buckets(df: DataFrame, column: str, bits: int, max_distinct: int) -> DataFrame:
-    """(_value, _b_<column>): each distinct value's rank scaled to ``bits`` bits.
-
-    Only the distinct values are ranked, never the fact rows, and the result
-    is small enough to broadcast; its size is checked against ``max_distinct``.
-    """
-    values = df.select(F.col(column).alias("_value")).distinct()
-    n = values.count()
-    if n > max_distinct:
-        raise ValueError(f"{column} has {n} distinct values; z-order needs at most {max_distinct}")
-    scale = (1 << bits) / max(n, 1)
-    ranked = values.withColumn(
-        f"_b_{column}",
-        F.floor((F.row_number().over(Window.orderBy(F.col("_value").asc_nulls_first())) - 1) * F.lit(scale))
-        .cast("long"))
-    return F.broadcast(ranked)
+def column_bounds(df: DataFrame, columns: Sequence[str], bits: int, sample_rows: int = 20_000) -> dict[str, list]:
+    """For each text column up to 2**bits - 1 values that cut a sample of its rows into equal shares."""
+    rows = df.select(*columns).orderBy(F.xxhash64(*columns, *df.columns[:1])).limit(sample_rows).collect()
+    bounds = {}
+    for c in columns:
+        values = sorted(r[c] for r in rows if r[c] is not None)
+        cuts = {values[len(values) * k >> bits] for k in range(1, 1 << bits)} if values else set()
+        bounds[c] = sorted(cuts)
+    return bounds
+
+
+def bucket_of(column: str, bounds: list) -> Column:
+    """How many ``bounds`` a value reaches; NULL comes before all."""
+    if not bounds:
+        return F.lit(0)
+    reached = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col(column)))
+    return F.when(F.col(column).isNull(), 0).otherwise(reached)
 
 
 def interleave_bits(cols: Sequence[Column], bits: int) -> Column:

@@ -9,17 +9,9 @@ from costlake.functions import month_start
 from costlake.jobs.line_items import current_line_items
 from costlake.sources.tables import read_table
 
-# Largest dimension table joined by broadcast without a shuffle.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def line_items(spark: SparkSession, folder: str) -> DataFrame:
     """Current line items of a data folder, with ``month`` and ``currency`` added."""
     items = current_line_items(read_table(spark, folder, "usage_lines"))
     return items.withColumn("month", month_start("_cost_date")).withColumn(
         "currency", F.col("BillingCurrencyCode"))
-
-
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``limit`` rows, else unchanged."""
-    return F.broadcast(df) if df.count() <= limit else df

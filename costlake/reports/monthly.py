@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from costlake.functions import money_sum, scope_name
 from costlake.functions.tags import has_usable_tag, tag_value
 from costlake.functions.text import folded, trimmed_or_null
-from costlake.reports.common import line_items, small
+from costlake.reports.common import line_items
 from costlake.sources.tables import read_table
 
 G = ["_source_scope", "month", "currency"]
@@ -224,7 +224,7 @@ def catalog_price_drift(spark: SparkSession, folder: str) -> DataFrame:
     catalog = read_table(spark, folder, "meter_catalog").select("MeterId", F.col("unit_price").alias("list_price"))
     items = line_items(spark, folder).where((F.col("ChargeType") == "Usage")
                                             & F.col("EffectivePrice").isNotNull())
-    priced = items.join(small(catalog), "MeterId")
+    priced = items.join(catalog, "MeterId")
     out = priced.groupBy("MeterId", "month").agg(
         F.first("list_price").alias("list_price"), F.count(F.lit(1)).alias("lines"),
         F.min("EffectivePrice").alias("min_price"), F.max("EffectivePrice").alias("max_price"),

@@ -9,7 +9,7 @@ from costlake.functions import money_sum, utc_date
 from costlake.functions.tags import tag_map, tag_state
 from costlake.functions.text import folded, strip_ws
 from costlake.operators.dedup import keep_last
-from costlake.reports.common import line_items, small
+from costlake.reports.common import line_items
 from costlake.schema import EXPORT_ROW_KEY, LINE_ITEM_KEY
 from costlake.sources.tables import read_table
 
@@ -128,7 +128,7 @@ def retired_scope_activity(spark: SparkSession, folder: str) -> DataFrame:
         "scope_id", utc_date("retired_at").alias("retired_on"))
     per_day = (line_items(spark, folder).groupBy("_source_scope", "_cost_date")
                .agg(F.count(F.lit(1)).alias("n"), money_sum("CostInBillingCurrency").alias("c")))
-    joined = small(scopes).join(per_day, scopes["scope_id"] == per_day["_source_scope"], "left")
+    joined = scopes.join(per_day, scopes["scope_id"] == per_day["_source_scope"], "left")
     after = F.col("retired_on").isNotNull() & (F.col("_cost_date") > F.col("retired_on"))
     per_scope = joined.groupBy("scope_id").agg(
         F.count("_source_scope").alias("days"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from costlake.functions import money_sum, scope_list, scope_name
 from costlake.operators.hierarchy import ancestors
-from costlake.reports.common import line_items, small
+from costlake.reports.common import line_items
 from costlake.sources.tables import read_table
 
 
@@ -54,7 +54,7 @@ def management_group_rollup(spark: SparkSession, folder: str) -> DataFrame:
                .agg(money_sum("CostInBillingCurrency").alias("cost")))
     tree = ancestors(read_table(spark, folder, "billing_scopes")).where(
         F.col("ancestor").rlike("(^|/)managementGroups/"))
-    tree = small(tree.select(F.col("scope_id").alias("_source_scope"),
+    tree = (tree.select(F.col("scope_id").alias("_source_scope"),
                              F.col("ancestor").alias("management_group")))
     rolled = per_sub.join(tree, "_source_scope")
     return (rolled.groupBy("management_group", "month", "currency")
@@ -66,7 +66,7 @@ def subscription_share_in_group(spark: SparkSession, folder: str) -> DataFrame:
     per_sub = (_subscription_lines(spark, folder)
                .groupBy("_source_scope", "SubscriptionId", "month", "currency")
                .agg(money_sum("CostInBillingCurrency").alias("cost")))
-    parents = small(read_table(spark, folder, "billing_scopes").select(
+    parents = (read_table(spark, folder, "billing_scopes").select(
         F.col("scope_id").alias("_source_scope"), F.col("parent_scope").alias("group_scope")))
     with_group = per_sub.join(parents, "_source_scope", "left")
     by_group = (with_group.groupBy("group_scope", "SubscriptionId", "month", "currency")

@@ -86,10 +86,10 @@ class CsvStore:
         """
         listing = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                    .option("pathGlobFilter", "*.csv").load(self.path)
-                   .select(F.col("path"), (F.col("length") / 1024.0).alias("kb")))
-        rows = (self.read().select(F.col("_metadata.file_path").alias("path"))
-                .groupBy("path").agg(F.count(F.lit(1)).alias("rows")))
-        out = listing.join(rows, "path", "left")
+                   .select(F.col("_metadata.file_path").alias("_file"), "path", (F.col("length") / 1024.0).alias("kb")))
+        rows = (self.read().select(F.col("_metadata.file_path").alias("_file"))
+                .groupBy("_file").agg(F.count(F.lit(1)).alias("rows")))
+        out = listing.join(rows, "_file", "left")
         name = F.regexp_extract("path", f"{FILE_COLUMN}=([^/]+)/[^/]+$", 1)
         return out.select(name.alias(FILE_COLUMN), "path",
                           F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "kb")

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.operators.merge import merge_upsert
+from costlake.operators.dedup import keep_last
+from costlake.operators.merge import merge_upsert, union_evolving
+from costlake.operators.zorder import bucket_of, column_bounds, interleave_bits
 from costlake.schema import PARTITION_COLUMN
-from costlake.sinks.fs import data_files, has_entries, path_exists, total_bytes
+from costlake.session import new_path
+from costlake.sinks.fs import data_files, delete_own, has_entries, path_exists
 
 
 class PartitionedTable:
@@ -79,11 +82,29 @@ class PartitionedTable:
         self._check_new_columns(self.read(), df)
         self._writer(df, "append").parquet(self.path)
 
-    def upsert(self, batch: DataFrame, keys: Sequence[str]) -> list:
+    def _in(self, dates: list) -> Column:
+        """Rows whose partition value is among ``dates``, NULL included."""
+        found = F.col(self.partition).isin([d for d in dates if d is not None])
+        return found | F.col(self.partition).isNull() if None in dates else found
+
+    def _replace(self, df: DataFrame) -> None:
+        """Replace the partitions present in ``df``, which is computed from this table.
+
+        The rows are written to a folder of their own first, so a second copy exists until all
+        partitions are replaced.
+        """
+        staged = new_path(self.spark, "staged")
+        df.write.parquet(staged)
+        self.overwrite_partitions(self.spark.read.schema(df.schema).parquet(staged))
+        delete_own(self.spark, staged)
+
+    def upsert(self, batch: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = ()) -> list:
         """Merge a batch holding one row per key; returns the touched dates.
 
         Matched rows are replaced whole, unmatched target rows kept, new rows
-        inserted. Only the batch's date partitions are read and rewritten.
+        inserted. With ``order`` the row that sorts last by it wins, whether it is
+        the table's or the batch's, so batches may arrive in any order.
+        Only the batch's date partitions are read and rewritten.
         """
         if not self.exists():
             self.create(batch)
@@ -91,56 +112,65 @@ class PartitionedTable:
         dates = self._touched(batch)
         if not dates:
             return dates
-        current = self.read().where(F.col(self.partition).isin(dates))
+        current = self.read().where(self._in(dates))
         self._check_new_columns(current, batch)
-        merged = merge_upsert(current, batch, keys)
-        self._writer(merged, "overwrite").parquet(self.path)
+        if order:
+            merged = keep_last(union_evolving(current, batch), keys, order)
+        else:
+            merged = merge_upsert(current, batch, keys)
+        self._replace(merged)
         return dates
 
     # -- maintenance -------------------------------------------------------
     def compact(self, target_file_bytes: int = 256 * 1024 * 1024) -> bool:
-        """Rewrite every partition into as few files as the target size allows.
+        """Rewrite every date that lies in more files than its size needs.
 
-        Returns False (and does nothing) when the table is absent.
+        A date gets one file for each ``target_file_bytes``; dates that are compact
+        already are not touched. Returns False (and does nothing) when the table is absent.
         """
         if not self.exists():
             return False
-        total = total_bytes(self.spark, self.path)
-        n = max(1, -(-total // target_file_bytes))
-        df = self.read()
-        # Range partitioning on the date keeps each date in one file unless it
-        # alone exceeds the target size, in which case it spans several.
-        laid_out = df.repartitionByRange(int(n), self.partition).sortWithinPartitions(self.partition)
-        (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition).parquet(self.path))
+        files = (self.read().select(self.partition, F.col("_metadata.file_path").alias("_path"),
+                                    F.col("_metadata.file_size").alias("_size")).distinct())
+        sizes = (files.groupBy(F.col(self.partition).alias("_date"))
+                 .agg(F.count("*").alias("_files"), F.ceil(F.sum("_size") / target_file_bytes).alias("_parts"))
+                 .where("_files > _parts"))
+        rows = self.read()
+        part = F.pmod(F.xxhash64(*rows.columns), F.col("_parts"))
+        dealt = (rows.join(sizes, rows[self.partition].eqNullSafe(sizes["_date"])).withColumn("_part", part))
+        staged = new_path(self.spark, "staged")
+        dealt.select(*rows.columns, "_part").write.parquet(staged)
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # An explicit count keeps each part of a date in one task, which writes one file for it.
+        laid_out = self.spark.read.parquet(staged).repartition(n, self.partition, "_part").drop("_part")
+        self._write_laid_out(laid_out)
+        delete_own(self.spark, staged)
         return True
 
-    def zorder(self, columns: Sequence[str], target_file_rows: int = 1_000_000,
-               bits: int = 16, max_distinct: int = 1 << 22) -> bool:
+    def _write_laid_out(self, df: DataFrame) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.partition).parquet(self.path))
+
+    def zorder(self, columns: Sequence[str], target_file_rows: int = 1_000_000, bits: int = 7) -> bool:
         """Cluster rows of every partition on ``columns`` by a Z-order curve.
 
-        Each column's distinct values get order-preserving ranks scaled to
-        ``bits`` bits; the ranks' bits are interleaved into one number, and rows
-        are range-partitioned and sorted on (date, z) so each file covers a narrow
+        Each column's values fall into up to 2**``bits`` buckets of about equal
+        shares; the buckets' bits are interleaved into one number, and rows are
+        range-partitioned and sorted on (date, z), then a hash, so each file covers a narrow
         box of the clustered columns. Returns False when the table is absent.
         """
-        from costlake.operators.zorder import interleave_bits, rank_buckets
-
         if not self.exists():
             return False
         df = self.read()
-        buckets = [rank_buckets(df, c, bits, max_distinct) for c in columns]
-        ranked = df
-        for c, b in zip(columns, buckets):
-            ranked = ranked.join(b, ranked[c].eqNullSafe(b["_value"]), "left").drop("_value")
-        z = interleave_bits([F.col(f"_b_{c}") for c in columns], bits)
-        ranked = ranked.withColumn("_z", z).drop(*[f"_b_{c}" for c in columns])
-        rows = ranked.count()
-        n = max(1, -(-rows // target_file_rows))
-        laid_out = (ranked.repartitionByRange(int(n), self.partition, "_z")
-                    .sortWithinPartitions(self.partition, "_z").drop("_z"))
-        (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition).parquet(self.path))
+        bounds = column_bounds(df, columns, bits)
+        z = interleave_bits([bucket_of(c, bounds[c]) for c in columns], bits)
+        staged = new_path(self.spark, "staged")
+        df.withColumn("_z", z).withColumn("_tie", F.xxhash64(*df.columns)).write.parquet(staged)
+        ranked = self.spark.read.parquet(staged)
+        n = max(1, -(-ranked.count() // target_file_rows))
+        self._write_laid_out(ranked.repartitionByRange(int(n), self.partition, "_z", "_tie")
+                             .sortWithinPartitions(self.partition, "_z").drop("_z", "_tie"))
+        delete_own(self.spark, staged)
         return True
 
     # -- statistics --------------------------------------------------------

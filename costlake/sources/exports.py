@@ -10,34 +10,43 @@ quarantining, is Spark expressions over the exploded records.
 from __future__ import annotations
 
 import csv
-import io
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costlake.operators.layout import spread
 from costlake.schema import EXPORT_COLUMNS, EXPORT_COLUMN_NAMES
 from costlake.sources.tables import read_table
 
 RECORDS = T.ArrayType(T.ArrayType(T.StringType()))
 # Date layouts accepted in export files.
 DATE_FORMATS = ["yyyy-MM-dd", "MM/dd/yyyy"]
+# Numbers are written in decimal or exponent notation.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Stands for a carriage return that ends no line while a file is split.
+_LONE_CR = "\ue00d"
 
 
 def split_csv(text: str | None) -> list[list[str | None]] | None:
-    """Header and records of one CSV file; empty fields become None, blank lines are skipped."""
+    """Header and records of one CSV file; empty fields become None, blank lines at the end are no records.
+
+    Records end with LF or CRLF; fields may have any length.
+    """
     if text is None:
         return None
     if text.startswith("﻿"):
         text = text[1:]
-    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
+    lone = re.search("\r(?!\n)", text) is not None
+    lines = re.sub("\r(?!\n)", _LONE_CR, text).split("\n") if lone else text.split("\n")
     out = []
-    for rec in reader:
-        if not rec or rec == [""]:
-            continue
-        out.append([v if v != "" else None for v in rec])
+    for rec in csv.reader((line + "\n" for line in lines), strict=False):
+        values = [v.replace(_LONE_CR, "\r") for v in rec] if lone else rec
+        out.append([v if v != "" else None for v in values] or [None])
+    while out and out[-1] == [None]:
+        out.pop()
     return out
 
 
@@ -49,16 +58,26 @@ def csv_records(texts: pd.Series) -> pd.Series:
 
 def _typed(raw: Column, kind: str) -> Column:
     if kind == "double":
-        return raw.try_cast("double")
+        return F.when(raw.rlike(NUMBER), raw.try_cast("double"))
     if kind == "date":
         return F.coalesce(*[F.try_to_date(raw, fmt) for fmt in DATE_FORMATS])
     return raw
 
 
-def export_records(files: DataFrame) -> DataFrame:
-    """(file_id, record_no, raw values by column, typed values, failing columns) per record."""
-    parsed = spread(files).select("file_id", csv_records("csv_text").alias("_recs"))
-    recs = parsed.select("file_id", F.col("_recs")[0].alias("_header"),
+@F.pandas_udf(T.LongType())
+def csv_record_count(texts: pd.Series) -> pd.Series:
+    """Records of each file, without its header."""
+    return texts.map(lambda t: max(0, len(split_csv(t) or []) - 1))
+
+
+def export_records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(file_id, ``keep`` columns of the file, record_no, typed values, failing columns) per record.
+
+    Whole files are heavy rows, so they are dealt evenly over tasks by their id before they are split.
+    """
+    parsed = files.select("file_id", *keep, "csv_text").repartition("file_id").select(
+        "file_id", *keep, csv_records("csv_text").alias("_recs"))
+    recs = parsed.select("file_id", *keep, F.col("_recs")[0].alias("_header"),
                          F.posexplode(F.slice("_recs", 2, 1 << 30)).alias("_pos", "_rec"))
     cols = []
     fails = []
@@ -69,7 +88,7 @@ def export_records(files: DataFrame) -> DataFrame:
         cols.append(typed.alias(name))
         if kind != "string":
             fails.append(F.when(raw.isNotNull() & typed.isNull(), F.lit(name)))
-    return recs.select("file_id", (F.col("_pos") + 1).cast("int").alias("record_no"), *cols,
+    return recs.select("file_id", *keep, (F.col("_pos") + 1).cast("int").alias("record_no"), *cols,
                        F.filter(F.array(*fails), lambda x: x.isNotNull()).alias("_bad_columns"))
 
 
@@ -98,11 +117,9 @@ def export_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_inventory(files: DataFrame) -> DataFrame:
     """export_file_stats: records (quarantined included, 0 when header-only) and KB per file."""
-    counts = spread(files).select("file_id", F.greatest(F.size(csv_records("csv_text")) - 1, F.lit(0))
-                          .cast("bigint").alias("records"))
-    return files.select("file_id", "file_name", "written_at",
-                        (F.octet_length("csv_text") / 1024.0).alias("kb")).join(counts, "file_id") \
-        .select("file_id", "file_name", "written_at", "records", "kb")
+    return (files.select("file_id", "file_name", "written_at", "csv_text").repartition("file_id")
+            .select("file_id", "file_name", "written_at", csv_record_count(F.coalesce("csv_text", F.lit(""))).alias("records"),
+                    (F.octet_length("csv_text") / 1024.0).alias("kb")))
 
 
 def export_file_stats(spark: SparkSession, folder: str) -> DataFrame:

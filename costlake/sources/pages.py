@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions import usage_date_to_date
-from costlake.operators.layout import spread
 from costlake.sources.tables import read_table
 
 REQUEST_KEY = ["run_id", "scope", "start_date", "end_date"]
@@ -42,7 +41,8 @@ def page_level(pages: DataFrame) -> DataFrame:
     names, rows and next link. Decoding and request status both start from
     this one aggregation, so every body is parsed once.
     """
-    parsed = parse_bodies(spread(pages))
+    # Dealt out by page first, so that parsing is spread evenly and the grouping needs no other exchange.
+    parsed = parse_bodies(pages.repartition(*PAGE_KEY))
     usable = (F.col("http_status") == 200) & F.col("body_ok")
     chosen = F.struct(*[F.col(c) for c in ATTEMPT_ORDER],
                       F.transform(F.col("_json.properties.columns"), lambda c: c["name"]).alias("names"),

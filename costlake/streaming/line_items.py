@@ -30,13 +30,12 @@ def start_line_item_upsert(lines: DataFrame, table_path: str, checkpoint: str,
         if batch.isEmpty():
             return
         table = PartitionedTable(spark, table_path)
-        loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        loaded_at = dt.datetime.now(dt.timezone.utc)
         result = load_export_batch(table, batch, loaded_at)
         if daily_path is not None and result.touched_dates:
             touched = table.read().where(F.col("_cost_date").isin(result.touched_dates))
             daily = daily_cost_of(touched)
-            (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_cost_date").parquet(daily_path))
+            PartitionedTable(spark, daily_path).overwrite_partitions(daily)
 
     writer = lines.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
