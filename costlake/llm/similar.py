@@ -1,10 +1,11 @@
 """Exact n-gram Jaccard join of documents by token groups.
 
 Documents link when their sets of word shingles are similar enough. Copies with equal sets become one
-node first. Nodes that could link meet in a group: the shingle space is cut into one part more than two
-linked sets can differ by, so at least one part is equal in both. Within a group, sets are ordered so that
-similar ones lie together and are stored as blocks with their token union; the overlap of a document
-with a union bounds its similarity to every member, and only blocks that reach the threshold are opened.
+node first. Nodes that could link meet in a group: two linked sets share one of their rarest shingles at
+least, so lines and passages that many documents have in common bring none together by themselves. Within a
+group, sets are ordered so that similar ones lie together and are stored as blocks with their token union; the
+overlap of a document with a union bounds its similarity to every member, and only blocks that reach the
+threshold are opened.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlake.llm.components import components
 from costlake.llm.tables import read, stored
-from costlake.llm.words import BASE, mix, shingle_sets
+from costlake.llm.words import mix, shingle_sets
 from costlake.session import new_path
 from costlake.sinks.fs import delete_own
 
@@ -26,71 +28,84 @@ from costlake.sinks.fs import delete_own
 GROUP_ROWS = 1000
 #: Sets in one block of the token-group matrix.
 BLOCK_ROWS = 16
-#: Percent of similarity from which on the parts of a set are its keys; they hold seven shingles or more.
-PARTS_FROM = 87
-ODD = np.uint64(0xD1342543DE82EF95)
+#: Cells of the table that tells how common shingles are, and the cells in one of its stored pieces.
+CELLS = 1 << 20
+PIECE = 1 << 14
 
 
-class Sizes:
-    """Size classes of sets, and for each the number of parts that finds every link.
+def cells_of(shingles: np.ndarray) -> np.ndarray:
+    """The cell of each shingle in the table of common shingles."""
+    return (shingles >> np.uint64(64 - CELLS.bit_length() + 1)).astype(np.int64)
+
+
+def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
+    """For each cell the number of documents with a shingle in it, over all of ``docs`` (text).
 
-    With similarity at least p percent, two sets of a and b shingles differ in at most
-    (100 - p)(a + b) / (100 + p). A pair meets in the class of its smaller set.
+    The table has one size whatever the input's: tasks count on their own, and their counts are added up piece by
+    piece. It only orders shingles. Rare ones that share a cell with a common one come later than they could,
+    which costs time and never a link.
     """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.uint32)
+        for batch in batches:
+            for shingles in shingle_sets(batch["text"], width):
+                counts[cells_of(shingles)] += 1
+        yield pieces({start: counts[start:start + PIECE] for start in range(0, CELLS, PIECE)})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for start, counts in zip(batch["start"].to_pylist(), batch["counts"]):
+                sums[start] = sums.get(start, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.uint64)
+        yield pieces(sums)
+
+    def pieces(found: dict[int, np.ndarray]) -> pa.RecordBatch:
+        found = {start: counts for start, counts in found.items() if counts.any()}
+        return pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()),
+                                           pa.array([c.tobytes() for c in found.values()], pa.binary())],
+                                          ["start", "counts"])
+
+    schema = "start long, counts binary"
+    table = np.zeros(CELLS, np.uint64)
+    for row in docs.select("text").mapInArrow(count, schema).repartition("start").mapInArrow(add, schema).collect():
+        table[row["start"]:row["start"] + PIECE] += np.frombuffer(row["counts"], np.uint64)
+    return table
+
+
+class Sizes:
+    """Size classes of sets. A pair of linked sets meets in the class of its smaller set."""
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.starts, self.parts = [1], []
-
-    def _grow(self, size: int) -> None:
-        while self.starts[-1] <= size:
-            start = self.starts[-1]
-            after = max(start + 1, -(-start * 112 // self.percent))
-            small = after - 1
-            large = small * 100 // self.percent
-            self.starts.append(after)
-            self.parts.append((100 - self.percent) * (small + large) // (100 + self.percent) + 1)
+        self.starts = [1]
 
     def of(self, size: int) -> list[tuple[int, int]]:
-        """The classes, each with its number of parts, in which a set of this size looks for partners."""
-        self._grow(size)
-        own = int(np.searchsorted(self.starts, size, "right")) - 1
-        found = [(own, self.parts[own])]
-        below = own - 1
-        while below >= 0 and (self.starts[below + 1] - 1) * 100 >= size * self.percent:
-            found.append((below, self.parts[below]))
-            below -= 1
-        return found
+        """The classes in which a set of this size looks for partners, each with the number of its rarest shingles
+        of which a linked set of that class shares one.
 
+        Linked sets of a and b shingles share (a + b) * percent / (100 + percent) at least.
+        """
+        while self.starts[-1] <= size:
+            self.starts.append(max(self.starts[-1] + 1, -(-self.starts[-1] * 112 // self.percent)))
+        least = -(-size * self.percent // 100)
+        band = int(np.searchsorted(self.starts, size, "right")) - 1
+        found = []
+        while band >= 0 and self.starts[band + 1] > least:
+            partner = max(self.starts[band], least)
+            shared = -(-(partner + size) * self.percent // (100 + self.percent))
+            found.append((band, size - shared + 1))
+            band -= 1
+        return found
 
-def set_keys(shingles: np.ndarray, sizes: Sizes) -> np.ndarray:
-    """Keys of a sorted set: two linked sets that differ share one at least.
 
-    They are hashes of the set's parts. Where a part is empty, equal emptiness proves little; such a set adds its
-    smallest shingles, as many as make two linked sets share one. Keys are told apart by size class, so that only sets
-    of comparable size meet. At thresholds at which parts would hold too few
-    shingles to tell sets apart, these smallest shingles are the only keys.
-    """
+def set_keys(shingles: np.ndarray, sizes: Sizes, common: np.ndarray) -> np.ndarray:
+    """Keys of a sorted set, of which two linked sets share one at least: its rarest shingles by ``common``, told
+    apart by size class, so that only sets of comparable size meet."""
     if not len(shingles):
         return shingles
-    prefix = len(shingles) - -(-len(shingles) * sizes.percent // 100) + 1
-    if sizes.percent < PARTS_FROM:
-        return np.concatenate([mix(shingles[:prefix] + mix(np.array([band + 1], np.uint64))) for band, _ in sizes.of(len(shingles))])
-    sums = np.zeros(len(shingles) + 1, np.uint64)
-    np.cumsum(mix(shingles ^ ODD), out=sums[1:])
-    found = []
-    for band, parts in sizes.of(len(shingles)):
-        if parts < 2:
-            continue
-        step = (1 << 64) // parts
-        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(step)
-        cuts = np.concatenate(([0], np.searchsorted(shingles, edges), [len(shingles)]))
-        place = (np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)) * ODD
-        full = cuts[1:] > cuts[:-1]
-        found.append(mix((sums[cuts[1:]] - sums[cuts[:-1]])[full] + place[full]))
-        if not full.all():
-            found.append(mix(shingles[:prefix] + mix(np.array([band + 1], np.uint64))))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+    rarest = shingles[np.argsort(common[cells_of(shingles)], kind="stable")]
+    return np.concatenate([mix(rarest[:n] + mix(np.array([band + 1], np.uint64)))
+                           for band, n in sizes.of(len(shingles))])
 
 
 def set_name(shingles: np.ndarray) -> int:
@@ -98,7 +113,7 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-def _profiles(width: int, percent: int):
+def _profiles(width: int, percent: int, common: Broadcast):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = Sizes(percent)
         for batch in batches:
@@ -106,7 +121,7 @@ def _profiles(width: int, percent: int):
             for shingles in shingle_sets(batch["text"], width):
                 counts.append(len(shingles))
                 names.append(set_name(shingles))
-                keys.append(set_keys(shingles, sizes).view(np.int64))
+                keys.append(set_keys(shingles, sizes, common.value).view(np.int64))
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -208,8 +223,9 @@ def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_hash"))
     spark = docs.sparkSession
     keyed_path = new_path(spark, "shingle-keys")
-    keyed = stored(docs.mapInArrow(_profiles(width, percent),
-                                     "doc_id long, row_hash long, n_shingles long, node long, keys array<long>"),
+    common = spark.sparkContext.broadcast(common_shingles(docs, width))
+    keyed = stored(docs.mapInArrow(_profiles(width, percent, common),
+                                   "doc_id long, row_hash long, n_shingles long, node long, keys array<long>"),
                    "shingle-keys", keyed_path)
     profile = stored(keyed.drop("keys"), "shingle-sets")
     nodes = profile.filter("n_shingles > 0").groupBy("node").agg(
