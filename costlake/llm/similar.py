@@ -249,22 +249,25 @@ def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 def without_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each component of linked documents, that with the smallest doc_id. Rows that link
     with nothing stay; of rows with equal doc_id and text one stays. All columns are kept."""
-    linked = linked_documents(docs, width, percent)
+    rows = (linked_documents(docs, width, percent).groupBy("component_id", "doc_id", "row_hash")
+            .agg(F.count("*").alias("times")))
     alone = F.when(F.isnull("component_id"), F.col("row_hash"))
     # A null component has only rows without a doc_id, which are told apart by their text.
-    kept = (linked.groupBy("component_id", alone.alias("alone"))
-            .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_hash")).alias("first"))
-            .select(F.col("first.row_hash").alias("_row")))
+    kept = (rows.groupBy("component_id", alone.alias("alone"))
+            .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_hash", "times")).alias("first"))
+            .select(F.col("first.row_hash").alias("_row"), F.col("first.times").alias("_times")))
+    # Stored, so that its size is known when the join is planned: texts move only where it is too large to send around.
+    found = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(stored(kept, "kept-rows"), "_row")
     once = Window.partitionBy("_row").orderBy("_row")
-    return (docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(kept, "_row")
-            .withColumn("_n", F.row_number().over(once)).filter("_n = 1").select(*docs.columns))
+    repeated = found.filter("_times > 1").withColumn("_n", F.row_number().over(once)).filter("_n = 1")
+    return found.filter("_times = 1").select(*docs.columns).union(repeated.select(*docs.columns))
 
 
 def _example_texts(docs: DataFrame, nodes: DataFrame, meets: DataFrame) -> DataFrame:
     """The text of one document (node, text) for every node that meets another."""
     needed = (meets.select("node").union(meets.select("leader")).distinct().join(nodes, "node")
               .select("node", F.col("example").alias("row_hash")))
-    return docs.join(needed, "row_hash").select("node", "text")
+    return docs.join(stored(needed, "met-rows"), "row_hash").select("node", "text")
 
 
 def group_links(meets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
