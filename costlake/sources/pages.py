@@ -20,18 +20,17 @@ REQUEST_KEY = ["run_id", "scope", "start_date", "end_date"]
 PAGE_KEY = REQUEST_KEY + ["page_no"]
 ATTEMPT_ORDER = ["attempt", "fetched_at", "page_id"]
 
-# The response envelope; values stay text until bound to their column.
+# The response envelope. Entries of rows stay JSON text until decoded one by one, so that an odd one costs only itself.
 BODY_SCHEMA = ("properties struct<nextLink:string, columns:array<struct<name:string>>, "
-               "rows:array<array<string>>>, _corrupt string")
+               "rows:array<string>>")
 
 
 def parse_bodies(pages: DataFrame) -> DataFrame:
     """Add ``_json`` (the parsed envelope) and ``body_ok`` (body is valid JSON)."""
-    parsed = F.from_json("body", BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    out = pages.withColumn("_json", parsed)
-    ok = (F.col("body").isNotNull() & F.col("_json").isNotNull()
-          & (F.col("_json._corrupt").isNull() | F.get_json_object("body", "$").isNotNull()))
-    return out.withColumn("body_ok", F.coalesce(ok, F.lit(False)))
+    # Inside brackets, text after the value is an error or a second element.
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return (pages.withColumn("_json", F.from_json("body", BODY_SCHEMA))
+            .withColumn("body_ok", F.coalesce(F.size(whole) == 1, F.lit(False))))
 
 
 def page_level(pages: DataFrame) -> DataFrame:
@@ -64,7 +63,8 @@ def decode_page_level(pages_level: DataFrame) -> DataFrame:
     """Typed daily cost rows of every chosen page, with page identity and fetch time."""
     exploded = pages_level.where(F.col("chosen").isNotNull()).select(
         *PAGE_KEY, F.col("chosen.page_id").alias("page_id"), F.col("chosen.fetched_at").alias("fetched_at"),
-        F.col("chosen.names").alias("_names"), F.posexplode(F.col("chosen.rows")).alias("_pos", "_row"))
+        F.col("chosen.names").alias("_names"), F.posexplode(F.col("chosen.rows")).alias("_pos", "_entry"))
+    exploded = exploded.withColumn("_row", F.from_json("_entry", "array<string>"))
     return exploded.select(
         *PAGE_KEY,
         (F.col("_pos") + 1).cast("int").alias("row_pos"),

@@ -126,3 +126,18 @@ def test_restart_run_matches_a_brute_force_search(spark, odd_dir):
         want[r["run_id"]] = min(later, key=lambda o: o["started_at"])["run_id"] if later else None
     got = {r["run_id"]: r["restart_run_id"] for r in restart_plan(runs, pages).collect()}
     assert got and all(want[k] == v for k, v in got.items())
+
+
+def test_odd_entries_and_text_after_the_body(spark):
+    # Deliberately malformed bodies, made up for the test.
+    pages = spark.createDataFrame([
+        page(1, "a", 1, 1, 200, body([[1.5, 20250301, "USD"], 7, None, "x", [2.5, 20250302, "EUR"]])),
+        page(2, "b", 1, 1, 200, body([[1.0, 20250301, "USD"]]) + " and more"),
+        page(3, "c", 1, 1, 200, ""),
+    ], PAGE_SCHEMA)
+    got = decode_pages(pages).orderBy("row_pos").select("scope", "row_pos", "PreTaxCost", "UsageDate", "Currency")
+    nothing = (None, None, None)
+    assert [tuple(r) for r in got.collect()] == [
+        ("a", 1, 1.5, 20250301, "USD"), ("a", 2, *nothing), ("a", 3, *nothing), ("a", 4, *nothing),
+        ("a", 5, 2.5, 20250302, "EUR")]
+    assert {r.scope: r.status for r in request_outcomes(pages).collect()} == {"a": "ok", "b": "failed", "c": "failed"}
