@@ -17,8 +17,8 @@ from costlake.llm.words import text_slices
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Values of an assignment, access keys and hex strings count from these lengths on.
 ASSIGN_LENGTH, ACCESS_LENGTH, HEX_LENGTH = 6, 20, 24
-KINDS = ("assign", "access", "hex", "github", "slack", "private_key", "web_token")
-#: One expression for each kind, and whether letters match in either case. Hex strings match from their
+KINDS = ("assign", "access", "hex", "github", "slack", "private_key", "web_token", "inner_assign")
+#: One expression for each kind but the last, and whether letters match in either case. Hex strings match from their
 #: least length on; the others at their first telling characters, from which EXACT follows them to the end.
 RULES = [
     (ASSIGN[:-2] + ")", True),
@@ -29,18 +29,28 @@ RULES = [
     ("-----BEGIN [A-Z]", False),
     ("eyJ[A-Za-z0-9_-]", False),
 ]
+#: A line break, also as it is written inside quotes, and what follows the first line of a private key: all up to
+#: its last line, or where that is missing, header lines and lines of base64.
+BREAK = r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+KEY_BODY = (r"(?:(?:(?!-----BEGIN ).)*?-----END [A-Z ]{0,20}PRIVATE KEY-----"
+            rf"|(?:{BREAK}[A-Za-z-]+:[^\r\n\\]*)*(?:{BREAK}(?={BREAK}))?"
+            rf"(?:[ \t]*[A-Za-z0-9+/=]{{40,}}+|{BREAK}[A-Za-z0-9+/=]++(?={BREAK}|[ \t\"']*\Z))*)")
 #: Expressions that settle the exact spans of the kinds whose start the automaton does not tell.
 EXACT = {
     "assign": re.compile(ASSIGN, re.I | re.A),
     "access": re.compile("AKIA[A-Z0-9]+"),
     "github": re.compile("gh[opsu]_[A-Za-z0-9]{36,}"),
     "slack": re.compile("xox[abprs]-[A-Za-z0-9-]{10,}"),
-    "private_key": re.compile("-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    "private_key": re.compile("-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----" + KEY_BODY, re.S),
     "web_token": re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 }
 #: Lengths of what has to be long enough: the value of an assignment, the whole access key.
 LEAST = {"assign": (2, ASSIGN_LENGTH), "access": (0, ACCESS_LENGTH)}
 
+#: Every place where an assignment with a long enough value begins, and the characters of values.
+ANY_ASSIGN = re.compile(f"(?={ASSIGN[:-2]}{{{ASSIGN_LENGTH}}}))", re.I | re.A)
+VALUE = re.compile("[A-Za-z0-9+/_.=-]+")
+
 _compiled: list[Automaton] = []
 
 
@@ -51,6 +61,19 @@ def automaton() -> Automaton:
     return _compiled[0]
 
 
+def inner_assignments(text: str) -> list[tuple[int, int, str]]:
+    """Assignments that begin inside an earlier one, as in ``secret: password: ...``, where the second name is the
+    first one's value."""
+    outer = {m.start() for m in EXACT["assign"].finditer(text)}
+    found, end = [], 0
+    for m in ANY_ASSIGN.finditer(text):
+        if m.start(2) >= end:  # else the value is the rest of the one before
+            end = VALUE.match(text, m.start(2)).end()
+        if m.start() not in outer:
+            found.append((m.start(), end, "inner_assign"))
+    return found
+
+
 def text_spans(text: bytes, places: np.ndarray, bits: np.ndarray) -> list[tuple[int, int, str]]:
     """Secrets of one text from the ends of matches in its bytes: start, end (exclusive) and kind in code
     points, ordered by start, then kind."""
@@ -67,6 +90,8 @@ def text_spans(text: bytes, places: np.ndarray, bits: np.ndarray) -> list[tuple[
         else:
             group, least = LEAST.get(kind, (0, 0))
             found += [(*m.span(), kind) for m in EXACT[kind].finditer(decoded) if len(m[group]) >= least]
+            if kind == "assign":
+                found += inner_assignments(decoded)
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
