@@ -32,7 +32,8 @@ def byte_characters() -> dict[str, int]:
 
 
 def byte_vocabulary(path: str) -> tuple[list[bytes], list[bytes]]:
-    """Tokens that open a word, and tokens that continue one, of a byte-level tokenizer file."""
+    """Tokens that open a word, and tokens that continue one, of a byte-level tokenizer file. The bare space mark
+    is an empty opening token."""
     byte = byte_characters()
     with open(path, encoding="utf-8") as file:
         tokens = json.load(file)["model"]["vocab"]
@@ -40,7 +41,7 @@ def byte_vocabulary(path: str) -> tuple[list[bytes], list[bytes]]:
     for token in tokens:
         if all(c in byte for c in token):
             text = bytes(byte[c] for c in token.removeprefix(SPACE_MARK))
-            if text and b" " not in text:
+            if token and b" " not in text:
                 (opening if token.startswith(SPACE_MARK) else rest).append(text)
     return opening, rest
 
@@ -48,6 +49,7 @@ def byte_vocabulary(path: str) -> tuple[list[bytes], list[bytes]]:
 class PieceCounter:
     """Counts the tokens of words by longest match: the first from ``opening``, the others from ``rest``.
 
+    An empty opening token fits every word, and the whole word is then split into tokens from ``rest``.
     A word that cannot be split into tokens of the vocabulary counts as one unknown token.
     """
 
@@ -66,6 +68,8 @@ class PieceCounter:
                     at = after
                 ends[at] = True
         fail, popped = [-1] * count, [0] * count
+        if 0 in ends:
+            fail[0], popped[0] = 1, 1
         children: list[list[tuple[int, int]]] = [[] for _ in range(count)]
         for edge, after in moves.items():
             children[edge >> 8].append((edge & 255, after))
