@@ -121,19 +121,22 @@ class Encoder:
     """Ids of whole texts from a byte-level tokenizer.
 
     Such a tokenizer splits a text at certain places, whatever stands around them, and encodes the pieces
-    apart. So texts are cut there, and the ids of each different piece are worked out once.
+    apart. So texts are cut there, and the ids of each different piece are worked out once. Texts that hold one of the
+    tokenizer's added tokens, which it looks for before it splits, are encoded whole.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values() if t.content]
         self.characters = {b: c for c, b in byte_characters().items()}
         self.known: dict[bytes, bytes] = {}
 
     def _learn(self, piece: bytes) -> bytes:
         text = piece.decode()
+        if any(token in piece for token in self.added):  # a whole text, too long to remember
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if text.removeprefix(" ").isalpha():  # one run of letters goes to the model as it is
             ids = [t.id for t in self.tokenizer.model.tokenize("".join(map(self.characters.__getitem__, piece)))]
         else:
@@ -141,6 +144,18 @@ class Encoder:
         self.known[piece] = found = np.array(ids, "<u4").tobytes()
         return found
 
+    def _holders(self, data: bytes, bounds: np.ndarray) -> set[int]:
+        """The texts in ``data`` that hold an added token."""
+        found = set()
+        for token in self.added:
+            at = data.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(bounds, at, "right")) - 1
+                found.add(text)
+                # On to the next text, or to the next place where this one was found across two texts.
+                at = data.find(token, int(bounds[text + 1]) if at + len(token) <= bounds[text + 1] else at + 1)
+        return found
+
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text of an Arrow column; a null text has none."""
         for _, data, bounds in text_slices(column, 1 << 22):
@@ -150,6 +165,8 @@ class Encoder:
                 yield from (np.zeros(0, "<u4") for _ in bounds[1:])
                 continue
             cut = _piece_starts(data)
+            for i in self._holders(data.tobytes(), bounds):
+                cut[bounds[i]:bounds[i + 1]] = False
             cut[bounds] = True
             cuts = np.flatnonzero(cut)
             pieces = pa.LargeBinaryArray.from_buffers(
