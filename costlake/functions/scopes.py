@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from costlake.functions.text import strip_ws
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -41,7 +43,6 @@ def safe_file_name(name) -> Column:
 
 
 def scope_list(text) -> Column:
-    """Distinct scopes of a comma-separated list, trimmed of spaces and tabs, blanks dropped."""
-    items = F.transform(F.split(_col(text), ",", -1),
-                        lambda x: F.regexp_replace(x, r"^[ \t]+|[ \t]+$", ""))
+    """Distinct scopes of a comma-separated list, trimmed of white space of any kind, blanks dropped."""
+    items = F.transform(F.split(_col(text), ",", -1), strip_ws)
     return F.array_distinct(F.filter(items, lambda x: x != ""))

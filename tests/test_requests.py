@@ -33,7 +33,7 @@ def test_lifetime_window_clips_to_month_end(spark):
 def test_plan_handles_every_mode_and_invalid_settings(spark):
     d = dt.date
     df = runs(spark, [
-        (d(2025, 1, 5), "yesterday", None, None, None, None, " a ,\tb, ,a,/a"),
+        (d(2025, 1, 5), "yesterday", None, None, None, None, " a ,\tb\u00a0\r\n, ,a\u2003,/a"),
         (d(2025, 1, 5), "date", d(2025, 1, 1), None, None, None, "a"),
         (d(2025, 1, 5), "days", None, 2, None, None, "a"),
         (d(2025, 1, 5), "days", None, 0, None, None, "a"),
