@@ -8,7 +8,7 @@ splits where one date holds far more rows than the others.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +121,20 @@ class PartitionedTable:
         self._replace(merged)
         return dates
 
+    def update(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list:
+        """Replace the batch's dates by ``combine(current, batch)``; returns the touched dates.
+
+        ``current`` holds the table's rows of these dates, or is None when the table is absent. Every date of the
+        batch must be left with rows.
+        """
+        if not self.exists():
+            self.create(combine(None, batch))
+            return self._touched(self.read())
+        dates = self._touched(batch)
+        if dates:
+            self._replace(combine(self.read().where(self._in(dates)), batch))
+        return dates
+
     # -- maintenance -------------------------------------------------------
     def compact(self, target_file_bytes: int = 256 * 1024 * 1024) -> bool:
         """Rewrite every date that lies in more files than its size needs.
