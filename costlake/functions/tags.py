@@ -47,6 +47,11 @@ def tag_value(tags, key: str) -> Column:
 
 
 def has_usable_tag(tags) -> Column:
-    """TRUE when some key carries a value that is non-empty after trimming."""
-    entries = F.map_entries(tag_map(tags))
-    return F.coalesce(F.exists(entries, lambda e: strip_ws(e["value"]) != ""), F.lit(False))
+    """TRUE when some key carries a string that is non-empty after trimming; numbers and other values don't count."""
+    entries = F.map_entries(_whole(tags, "array<map<string,variant>>"))
+
+    def usable(entry: Column) -> Column:
+        is_text = F.schema_of_variant(entry["value"]) == "STRING"
+        return is_text & (strip_ws(F.try_variant_get(entry["value"], "$", "string")) != "")
+
+    return F.coalesce(F.exists(entries, usable), F.lit(False))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlake.functions import safe_file_name
-from costlake.jobs.daily import finished_batches, replayed_state, run_batches
+from costlake.jobs.daily import finished_batches, replayed_onto, replayed_state, run_batches, run_blocks
 from costlake.plans.requests import csv_file_name, period_label, run_validity
 from costlake.schema import DAILY_COLUMNS, DAILY_KEY
 from costlake.session import new_path
@@ -29,10 +29,13 @@ def csv_store_state(runs: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def csv_store_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the CSV store of all finished CSV-sink runs and read every file back."""
-    state = csv_store_state(read_table(spark, folder, "load_runs"), read_table(spark, folder, "response_pages"))
+    """Load all finished CSV-sink runs into a CSV store, in blocks that merge with its files, and read every file back."""
+    path = new_path(spark, "run_batches")
+    (finished_batches(read_table(spark, folder, "load_runs"), read_table(spark, folder, "response_pages"), "csv")
+     .select(*DAILY_COLUMNS, "run_id", "use_merge").write.parquet(path))
     store = CsvStore(spark, new_path(spark, "csv_store"), DAILY_FILE_SCHEMA)
-    store.write(state)
+    for block in run_blocks(spark.read.parquet(path)):
+        store.update(daily_file_name(block), lambda current, batch: daily_file_name(replayed_onto(current, batch.drop("file_name"))))
     if not store.exists():
         return spark.createDataFrame([], f"file_name string, {DAILY_FILE_SCHEMA}")
     return store.read().select("file_name", *DAILY_COLUMNS)

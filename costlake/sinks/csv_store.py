@@ -9,13 +9,14 @@ text distinct from NULL.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.operators.merge import merge_upsert
-from costlake.sinks.fs import has_entries, path_exists
+from costlake.session import new_path
+from costlake.sinks.fs import delete_own, has_entries, path_exists
 
 CSV_OPTIONS = {
     "header": "true",
@@ -78,6 +79,22 @@ class CsvStore:
         self.write(merged)
         return names
 
+    def update(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Rewrite the files that ``batch`` names as ``combine(current, batch)``.
+
+        ``current`` holds these files' rows, or is None when the store is absent. The rows are stored apart before
+        any file is replaced.
+        """
+        if not self.exists():
+            self.write(combine(None, batch))
+            return
+        current = self.read()
+        named = current.join(batch.select(FILE_COLUMN).distinct(), FILE_COLUMN, "left_semi").select(*current.columns)
+        staged = new_path(self.spark, "staged_files")
+        combine(named, batch).write.parquet(staged)
+        self.write(self.spark.read.parquet(staged))
+        delete_own(self.spark, staged)
+
     def file_stats(self) -> DataFrame:
         """Every file of the store with its data rows and size in KB (bytes / 1024).
 

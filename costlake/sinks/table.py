@@ -140,15 +140,25 @@ class PartitionedTable:
         """Rewrite every date that lies in more files than its size needs.
 
         A date gets one file for each ``target_file_bytes``; dates that are compact
-        already are not touched. Returns False (and does nothing) when the table is absent.
+        already are not touched. Joined files are often smaller than their parts together, so dates are looked at
+        again until none needs fewer files, and compacting again changes nothing. Returns False (and does nothing)
+        when the table is absent.
         """
         if not self.exists():
             return False
+        while self._join_files(target_file_bytes):
+            pass
+        return True
+
+    def _join_files(self, target_file_bytes: int) -> bool:
+        """Rewrite the dates that lie in too many files, each into fewer; False when there are none."""
         files = (self.read().select(self.partition, F.col("_metadata.file_path").alias("_path"),
                                     F.col("_metadata.file_size").alias("_size")).distinct())
         sizes = (files.groupBy(F.col(self.partition).alias("_date"))
                  .agg(F.count("*").alias("_files"), F.ceil(F.sum("_size") / target_file_bytes).alias("_parts"))
                  .where("_files > _parts"))
+        if sizes.isEmpty():
+            return False
         rows = self.read()
         part = F.pmod(F.xxhash64(*rows.columns), F.col("_parts"))
         dealt = (rows.join(sizes, rows[self.partition].eqNullSafe(sizes["_date"])).withColumn("_part", part))

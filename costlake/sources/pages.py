@@ -59,6 +59,12 @@ def _field(name: str) -> Column:
     return F.get(F.col("_row"), pos - 1)
 
 
+def _whole_number(text: Column) -> Column:
+    """JSON text of a whole number as INT, also where it is written as 20250101.0."""
+    number = text.try_cast("double")
+    return F.coalesce(text.try_cast("int"), F.when(number == F.floor(number), number.try_cast("int")))
+
+
 def decode_page_level(pages_level: DataFrame) -> DataFrame:
     """Typed daily cost rows of every chosen page, with page identity and fetch time."""
     exploded = pages_level.where(F.col("chosen").isNotNull()).select(
@@ -69,7 +75,7 @@ def decode_page_level(pages_level: DataFrame) -> DataFrame:
         *PAGE_KEY,
         (F.col("_pos") + 1).cast("int").alias("row_pos"),
         _field("PreTaxCost").try_cast("double").alias("PreTaxCost"),
-        _field("UsageDate").try_cast("int").alias("UsageDate"),
+        _whole_number(_field("UsageDate")).alias("UsageDate"),
         _field("Currency").alias("Currency"),
         "page_id", "fetched_at")
 
@@ -85,7 +91,10 @@ def response_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outcomes_of(pages_level: DataFrame) -> DataFrame:
-    """Request status from the page-level aggregation."""
+    """Request status from the page-level aggregation.
+
+    ``waiting`` tells a failed request that lacks pages, which may still come, from one whose pages are unusable.
+    """
     rows = F.coalesce(F.size("chosen.rows"), F.lit(0))
     per_request = pages_level.groupBy(*REQUEST_KEY).agg(
         F.count(F.lit(1)).cast("int").alias("pages"),
@@ -101,7 +110,7 @@ def outcomes_of(pages_level: DataFrame) -> DataFrame:
     status = F.when(failed, "failed").when(F.col("data_rows") == 0, "empty").otherwise("ok")
     return per_request.select(
         *REQUEST_KEY, "pages", "attempts", "data_rows", status.alias("status"),
-        F.col("_first_missing.last_error").alias("error"))
+        F.col("_first_missing.last_error").alias("error"), (failed & (F.col("_missing") == 0)).alias("waiting"))
 
 
 def request_outcomes(pages: DataFrame) -> DataFrame:
@@ -110,7 +119,7 @@ def request_outcomes(pages: DataFrame) -> DataFrame:
     Failed: a page without a usable attempt, page numbers other than 1..pages,
     or a last page that still points to a next page. Else empty or ok by rows.
     """
-    return outcomes_of(page_level(pages))
+    return outcomes_of(page_level(pages)).drop("waiting")
 
 
 def request_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from costlake.jobs.daily import run_batches
 from costlake.sources.pages import decode_pages, request_outcomes, undatable_rows
+from costlake.streaming.pages import PageIngest
 
 PAGE_SCHEMA = ("page_id bigint, run_id bigint, scope string, start_date date, end_date date, page_no int, "
                "attempt int, fetched_at timestamp, http_status int, body string, error string")
@@ -141,3 +142,35 @@ def test_odd_entries_and_text_after_the_body(spark):
         ("a", 1, 1.5, 20250301, "USD"), ("a", 2, *nothing), ("a", 3, *nothing), ("a", 4, *nothing),
         ("a", 5, 2.5, 20250302, "EUR")]
     assert {r.scope: r.status for r in request_outcomes(pages).collect()} == {"a": "ok", "b": "failed", "c": "failed"}
+
+
+def test_whole_numbers_name_a_day_however_they_are_written(spark):
+    texts = ["20250301.0", "2.0250301e7", "20250301.5", '"20250301"', '"x"', "null", "1e300"]
+    text = body([]).replace('"rows": []', '"rows": [' + ",".join(f'[1, {t}, "USD"]' for t in texts) + "]")
+    pages = spark.createDataFrame([page(1, "a", 1, 1, 200, text)], PAGE_SCHEMA)
+    got = [r.UsageDate for r in decode_pages(pages).orderBy("row_pos").collect()]
+    assert got == [20250301, 20250301, None, 20250301, None, None, None]
+
+
+def page_job(spark, scratch):
+    """A job for one finished run that asks for two days of scope a in one request."""
+    run = (1, T0, T0 + dt.timedelta(minutes=1), D3, "range", None, None, D1, D3, "a", True, "table", "/out")
+    return PageIngest(spark, lambda: spark.createDataFrame([run], RUN_SCHEMA), f"{scratch}/job")
+
+
+def test_a_truncated_page_does_not_hold_its_run_back(spark, scratch):
+    job = page_job(spark, scratch)
+    job.land(spark.createDataFrame([page(1, "a", 1, 1, 200, body([[1, 20250301, "USD"]], "more"), end=D3)], PAGE_SCHEMA), 0)
+    late = T0 + dt.timedelta(hours=1)
+    assert job.commit_ready(0, seen_until=late, arrived=[1]) == []  # its next page may still come
+    job.land(spark.createDataFrame([page(2, "a", 2, 1, 200, '{"properties": {"ro', end=D3)], PAGE_SCHEMA), 1)
+    assert job.commit_ready(1, seen_until=late, arrived=[1]) == [1]
+    assert job.table().count() == 0
+
+
+def test_a_date_that_loses_its_rows_is_emptied(spark, scratch):
+    job = page_job(spark, scratch)
+    for n, rows in enumerate([[[1, 20250301, "USD"], [2, 20250302, "USD"]], [[3, 20250302, "USD"]]]):
+        job.land(spark.createDataFrame([page(n, "a", 1, n + 1, 200, body(rows), end=D3)], PAGE_SCHEMA), n)
+        assert job.commit_ready(n, seen_until=T0 + dt.timedelta(hours=1), arrived=[1]) == [1]
+    assert [(r._cost_date.day, r.PreTaxCost) for r in job.table().collect()] == [(2, 3.0)]

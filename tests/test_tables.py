@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from costlake.jobs.daily import load_run, merge_history_of, replay_runs
 from costlake.jobs.line_items import current_line_items, load_export_batch
 from costlake.schema import DAILY_COLUMNS, EXPORT_COLUMN_NAMES, LINE_ITEM_KEY
+from costlake.sinks.fs import data_files
 from costlake.sinks.table import PartitionedTable
 from costlake.sources.tables import read_table
 
@@ -79,8 +80,8 @@ def test_compaction_and_zorder_keep_rows_and_narrow_files(spark, sf0001, scratch
     assert bag(table.read(), CHECKED) == before_rows
     after = table.file_count_by_partition()
     assert sum(after.values()) < before_files and max(after.values()) == 1
-    assert table.compact()
-    assert bag(table.read(), CHECKED) == before_rows
+    files = set(data_files(spark, table.path))
+    assert table.compact() and set(data_files(spark, table.path)) == files
     assert table.zorder(["SubscriptionId", "ResourceGroup", "ServiceName"], target_file_rows=50)
     assert bag(table.read(), CHECKED) == before_rows
     files = spark.read.parquet(table.path).withColumn("f", F.input_file_name())
@@ -90,6 +91,17 @@ def test_compaction_and_zorder_keep_rows_and_narrow_files(spark, sf0001, scratch
     assert narrowed is None or narrowed < 1.0
 
 
+def test_compacting_again_changes_no_file(spark, scratch):
+    table = PartitionedTable(spark, os.path.join(scratch, "m"))
+    for k in range(12):
+        table.append(spark.range(k * 900, k * 900 + 900).selectExpr("id % 7 AS v", "DATE'2025-01-01' AS _cost_date"))
+    size = max(bytes_ for _, bytes_ in data_files(spark, table.path))
+    assert table.compact(target_file_bytes=2 * size)
+    files = set(data_files(spark, table.path))
+    assert len(files) < 12 and table.read().count() == 10_800
+    assert table.compact(target_file_bytes=2 * size) and set(data_files(spark, table.path)) == files
+
+
 def test_merge_history_equals_one_write_per_run(spark, sf001, scratch):
     runs = read_table(spark, sf001, "load_runs")
     pages = read_table(spark, sf001, "response_pages")

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from costlake.functions.tags import has_usable_tag
 from costlake.reports import monthly, quality
 from costlake.reports.common import line_items
 
@@ -95,3 +96,10 @@ def test_tag_key_inventory(spark, sf001, rows):
         assert r["spellings"] == sorted(spellings[key])
         assert r["values"] == len(values[key])
         assert r["sample_value"] == (min(values[key]) if values[key] else None)
+
+
+def test_only_strings_are_usable_tags(spark):
+    texts = ['{"a": 5}', '{"a": "5"}', '{"a": " "}', '{"a": {"b": "c"}}', '{"a": null, "b": "x"}', '{"a": "x"} {}', "[]", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.u for r in rows.select("i", has_usable_tag("t").alias("u")).orderBy("i").collect()] == [
+        False, True, False, False, True, False, False, False]
