@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from costlake.functions import scope_name
 from costlake.operators.dedup import keep_last, null_safe_on
+from costlake.operators.difference import row_differences
 from costlake.schema import (EXPORT_COLUMN_NAMES, EXPORT_ROW_KEY, EXPORT_ROW_ORDER,
                              LINE_ITEM_COLUMNS, LINE_ITEM_KEY, PARTITION_COLUMN)
 from costlake.session import new_path
@@ -294,3 +295,17 @@ def table_zorder(spark: SparkSession, folder: str) -> DataFrame:
     per_file = max(1, min(1_000_000, size["rows"] // (4 * max(1, size["dates"]))))
     table.zorder(["SubscriptionId", "ResourceGroup", "ServiceName"], target_file_rows=per_file)
     return table.read().select(*LINE_ITEM_COLUMNS)
+
+
+def table_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows in which the line-item table differs from how it stood half way through the export history.
+
+    Both states are written as tables of their own first, as two stored copies would be.
+    """
+    lines = read_table(spark, folder, "usage_lines")
+    columns = [c for c in LINE_ITEM_COLUMNS if not c.startswith("_ingestion")]
+    copies = []
+    for name, state in (("then", line_items_as_of(lines, default_as_of_moment(lines))), ("now", current_line_items(lines))):
+        copies.append(PartitionedTable(spark, new_path(spark, name)))
+        copies[-1].create(state.select(*columns))
+    return row_differences(copies[0].read(), copies[1].read(), LINE_ITEM_KEY)
