@@ -2,7 +2,8 @@
 
 The trees are fitted on a bounded sample and then hold every vector. A query searches all trees through one
 priority queue, which always opens the node nearest to the query across the whole forest, and the vectors of
-the leaves reached are ranked by their exact cosine.
+the leaves reached are ranked by their exact cosine. How far a query reaches is measured on the sample, where the true
+neighbours are known: far where neighbours are spread out, and near where vectors form clusters.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 from costlake.llm.tables import read, stored
 from costlake.llm.vectors import QUERY_RATE, Best, candidates, matrix, ranked, usable, vector_groups
 
-#: Vectors the trees are fitted on at most; trees; sample vectors in a leaf at most.
-FIT_VECTORS, TREES, LEAF_ROWS = 40_000, 8, 64
-#: Leaves are opened until their share of the sample comes to so many vectors for each tree of the forest.
-SEARCH_ROWS = 3000
+#: Vectors the trees are fitted on at most; trees; sample vectors in a leaf at most, and leaves of a large sample's tree.
+FIT_VECTORS, TREES, LEAF_ROWS, LEAVES = 40_000, 8, 64, 128
+#: The share of true neighbours within reach of their query, measured with so many queries and neighbours of each.
+WITHIN_REACH, TEST_QUERIES, TEST_NEIGHBOURS = 0.96, 256, 5
+#: Queries whose scores are worked out at a time.
+BLOCK = 1024
 
 
 class Forest:
@@ -29,15 +32,17 @@ class Forest:
     the line between two of its vectors. Negative children are leaves."""
 
     def __init__(self, sample: np.ndarray, seed: int = 3):
-        self.normals, self.offsets, self.children, self.leaf_rows, self.roots = [], [], [], [], []
+        self.normals, self.offsets, self.children, self.leaf_count, self.roots = [], [], [], 0, []
         draw = np.random.default_rng(seed)
+        self.leaf_size = max(LEAF_ROWS, len(sample) // LEAVES)
         for _ in range(TREES):
             self.roots.append(self._grow(sample, np.arange(len(sample)), draw))
         self.normals = np.array(self.normals).reshape(len(self.offsets), sample.shape[1])
         self.offsets, self.children = np.array(self.offsets), np.array(self.children, np.int64).reshape(-1, 2)
+        self.reach = self._measured_reach(sample, draw)
 
     def _grow(self, sample: np.ndarray, rows: np.ndarray, draw) -> int:
-        for _ in range(5 if len(rows) > LEAF_ROWS else 0):
+        for _ in range(5 if len(rows) > self.leaf_size else 0):
             a, b = sample[rows[draw.integers(len(rows), size=2)]]
             normal = a - b
             length = np.linalg.norm(normal)
@@ -53,8 +58,33 @@ class Forest:
                 self.children.append((0, 0))
                 self.children[at] = (self._grow(sample, rows[~right], draw), self._grow(sample, rows[right], draw))
                 return at
-        self.leaf_rows.append(len(rows))
-        return -len(self.leaf_rows)
+        self.leaf_count += 1
+        return -self.leaf_count
+
+    def _measured_reach(self, sample: np.ndarray, draw) -> float:
+        """How far queries must reach to find ``WITHIN_REACH`` of their nearest neighbours in the sample."""
+        near = min(TEST_NEIGHBOURS, len(sample) - 1)
+        if near < 1:
+            return np.inf
+        asking = draw.permutation(len(sample))[:TEST_QUERIES]
+        scores = sample[asking] @ sample.T
+        scores[np.arange(len(asking)), asking] = -np.inf
+        found = np.argpartition(-scores, near - 1, axis=1)[:, :near]
+        return float(np.quantile(self._distances(np.repeat(sample[asking], near, axis=0), sample[found.ravel()]), WITHIN_REACH))
+
+    def _distances(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """How far each query must reach for the leaf that holds the vector beside it, in the tree where it is nearest."""
+        least = np.full(len(queries), np.inf)
+        for root in self.roots:
+            at, far = np.full(len(queries), root), np.full(len(queries), -np.inf)
+            while len(row := np.flatnonzero(at >= 0)):
+                node = at[row]
+                right = np.einsum("ij,ij->i", vectors[row], self.normals[node]) > self.offsets[node]
+                side = np.einsum("ij,ij->i", queries[row], self.normals[node]) - self.offsets[node]
+                far[row] = np.maximum(far[row], np.where(right, -side, side))
+                at[row] = self.children[node, right.astype(int)]
+            least = np.minimum(least, far)
+        return least
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of every vector in every tree."""
@@ -72,12 +102,11 @@ class Forest:
         sides = self.normals @ vector - self.offsets if len(self.offsets) else self.offsets
         queue = [(-np.inf, root) for root in self.roots]
         heapq.heapify(queue)
-        found, rows = [], 0
-        while queue and rows < SEARCH_ROWS:
+        found = []
+        while queue and queue[0][0] <= self.reach:
             far, at = heapq.heappop(queue)
             if at < 0:
                 found.append(-at - 1)
-                rows += self.leaf_rows[-at - 1]
                 continue
             side = sides[at]
             heapq.heappush(queue, (max(far, -side), int(self.children[at, 1])))
@@ -134,8 +163,9 @@ def nearest(vectors: DataFrame, k: int = 5, query_rate: int = QUERY_RATE) -> Dat
                     lengths = np.linalg.norm(own, axis=1)
                     best = Best(np.concatenate([i for i, _ in asking]), k)
                 # Unlike a matrix product, this sums every pair in one order, so equal vectors score exactly alike.
-                scores = np.einsum("ij,kj->ik", own, vectors) / (lengths[:, None] * np.linalg.norm(vectors, axis=1))
-                best.add(np.arange(len(own)), ids, scores)
+                sizes = np.linalg.norm(vectors, axis=1)
+                for some in np.split(np.arange(len(own)), range(BLOCK, len(own), BLOCK)):
+                    best.add(some, ids, np.einsum("ij,kj->ik", own[some], vectors) / (lengths[some, None] * sizes))
         if best:
             yield best.batch(pa.float64())
 
