@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costlake.llm.tables import read, stored
+from costlake.llm.tables import read, sent, stored
 
 #: Weights of the sources in code-point order, repeated as often as needed.
 WEIGHTS = (3, 1, 2)
@@ -101,13 +101,18 @@ def mixed(docs: DataFrame, share: float = 1.5, most: int = 2, seed: int = 7,
 
 
 def mixture_rows(docs: DataFrame, **choices) -> DataFrame:
-    """``docs`` with every row as often as the mix takes it (see ``mixed``), all columns kept."""
-    taken = (mixed(docs, **choices).groupBy(F.col("row_hash").alias("_row")).agg(F.sum("copies").alias("_copies"))
-             .filter("_copies > 0"))
-    once = Window.partitionBy("_row").orderBy("_row")
-    return (docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(taken, "_row")
-            .withColumn("_n", F.row_number().over(once)).filter("_n = 1")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns))
+    """``docs`` with every row as often as the mix takes it (see ``mixed``), all columns kept. Of rows with equal
+    doc_id and text, one stands for all."""
+    taken = stored(mixed(docs, **choices).groupBy("row_hash").agg(F.sum("copies").alias("copies"), F.count("*").alias("n"))
+                   .filter("copies > 0"), "taken")
+
+    def found(some: str) -> DataFrame:
+        times = sent(taken.filter(some).select("row_hash", "copies"))
+        return docs.join(times, F.xxhash64(docs["doc_id"], docs["text"]) == times["row_hash"]).select(
+            F.struct(*(docs[c] for c in docs.columns)).alias("kept"), times["row_hash"].alias("row"), times["copies"].alias("times"))
+
+    rows = found("n = 1").union(found("n > 1").dropDuplicates(["row"]))
+    return rows.select("kept", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("copy")).select("kept.*")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

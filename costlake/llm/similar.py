@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlake.llm.components import components
-from costlake.llm.tables import read, stored
+from costlake.llm.tables import read, sent, stored
 from costlake.llm.words import mix, shingle_sets
 from costlake.session import new_path
 from costlake.sinks.fs import delete_own
@@ -211,13 +211,15 @@ def _grouped_links(rows: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id and row_hash.
+    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, row_hash and root.
 
     n_shingles counts the distinct shingles of ``width`` words, A-Z read as a-z; a text with fewer words is
     one shingle. Two documents link when their shingle sets have a Jaccard similarity of ``percent`` / 100 or
     more, and component_id is the smallest doc_id reachable by links. A null text, or one without words, has
     0 shingles and links with nothing: its component is itself. Rows with one doc_id are documents of their
-    own, which row_hash (XXH64 of doc_id and text) tells apart; a null doc_id stays null and counts for no component. Other columns of ``docs`` are not read.
+    own, which row_hash (XXH64 of doc_id and text) tells apart; a null doc_id stays null and counts for no component. root
+    is the same for connected documents only, also where doc_ids repeat, and null without shingles. Other columns of
+    ``docs`` are not read.
     Shingles and sets are told apart by 64-bit hashes.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_hash"))
@@ -240,34 +242,34 @@ def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     roots = components(links)
     named = nodes.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     firsts = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    found = named.join(firsts, "root").select("node", "component_id")
+    found = named.join(firsts, "root").select("node", "component_id", "root")
     return (profile.select("doc_id", "row_hash", "n_shingles", F.expr("if(n_shingles > 0, node, null)").alias("node"))
             .join(found, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row_hash"))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row_hash", "root"))
 
 
 def without_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each component of linked documents, that with the smallest doc_id. Rows that link
-    with nothing stay; of rows with equal doc_id and text one stays. All columns are kept."""
-    rows = (linked_documents(docs, width, percent).groupBy("component_id", "doc_id", "row_hash")
-            .agg(F.count("*").alias("times")))
-    alone = F.when(F.isnull("component_id"), F.col("row_hash"))
-    # A null component has only rows without a doc_id, which are told apart by their text.
-    kept = (rows.groupBy("component_id", alone.alias("alone"))
-            .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_hash", "times")).alias("first"))
-            .select(F.col("first.row_hash").alias("_row"), F.col("first.times").alias("_times")))
-    # Stored, so that its size is known when the join is planned: texts move only where it is too large to send around.
-    found = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(stored(kept, "kept-rows"), "_row")
-    once = Window.partitionBy("_row").orderBy("_row")
-    repeated = found.filter("_times > 1").withColumn("_n", F.row_number().over(once)).filter("_n = 1")
-    return found.filter("_times = 1").select(*docs.columns).union(repeated.select(*docs.columns))
+    with nothing stay, also where they share a doc_id; of rows with equal doc_id and text one stays. All columns are kept."""
+    rows = stored(linked_documents(docs, width, percent).select("doc_id", "row_hash", "root"), "linked-rows")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash")
+    groups = (rows.filter("root IS NOT NULL").groupBy(F.col("root").alias("of"))
+              .agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1"))
+    later = rows.join(groups, F.col("root") == F.col("of")).filter("row_hash != first.row_hash").select("row_hash")
+    again = rows.groupBy("row_hash").agg(F.count("*").alias("n")).filter("n > 1").select("row_hash")
+    # Only what is left out or repeated is looked up, so that most texts need not move.
+    left_out = sent(stored(later.union(again).distinct(), "left-out"))
+    repeated = sent(stored(again.join(later, "row_hash", "left_anti"), "repeated-rows"))
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    return (docs.join(left_out, row == left_out["row_hash"], "left_anti")
+            .union(docs.join(repeated, row == repeated["row_hash"], "left_semi").dropDuplicates(["doc_id", "text"])))
 
 
 def _example_texts(docs: DataFrame, nodes: DataFrame, meets: DataFrame) -> DataFrame:
     """The text of one document (node, text) for every node that meets another."""
     needed = (meets.select("node").union(meets.select("leader")).distinct().join(nodes, "node")
               .select("node", F.col("example").alias("row_hash")))
-    return docs.join(stored(needed, "met-rows"), "row_hash").select("node", "text")
+    return docs.join(sent(stored(needed, "met-rows")), "row_hash").select("node", "text")
 
 
 def group_links(meets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -308,4 +310,4 @@ def group_links(meets: DataFrame, texts: DataFrame, width: int, percent: int) ->
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents joined at 90% similarity of their 3-word shingles."""
-    return linked_documents(read(spark, folder, "documents"), width=3, percent=90).drop("row_hash")
+    return linked_documents(read(spark, folder, "documents"), width=3, percent=90).drop("row_hash", "root")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costlake.session import new_path
 
+#: Rows of two numbers that are sent to every task at most, some 100 MB.
+SENT_ROWS = 2_000_000
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
@@ -20,3 +24,11 @@ def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     path = path or new_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent(rows: DataFrame) -> DataFrame:
+    """``rows`` of one or two numbers, marked for a copy in every task if they are few enough.
+
+    Texts joined with them then stay where they are. With more rows, the join moves both sides.
+    """
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
