@@ -102,6 +102,21 @@ def test_compacting_again_changes_no_file(spark, scratch):
     assert table.compact(target_file_bytes=2 * size) and set(data_files(spark, table.path)) == files
 
 
+def test_clustered_files_hold_narrow_ranges(spark, scratch):
+    table = PartitionedTable(spark, os.path.join(scratch, "z"))
+    rows = spark.range(12_800).selectExpr("concat('s', id % 16) AS a", "concat('g', id DIV 16 % 16) AS b", "DATE'2025-01-01' AS _cost_date")
+    table.append(rows.repartition(16))
+
+    def values_per_file(column: str) -> list[int]:
+        files = table.read().groupBy(F.col("_metadata.file_path")).agg(F.count_distinct(column).alias("n")).collect()
+        assert len(files) > 8
+        return [r.n for r in files]
+
+    assert table.zorder(["a", "b"], target_file_rows=800)
+    for column in "ab":  # 16 files hold about 4 x 4 values each instead of 16 x 16
+        assert sum(values_per_file(column)) / len(values_per_file(column)) <= 7
+
+
 def test_merge_history_equals_one_write_per_run(spark, sf001, scratch):
     runs = read_table(spark, sf001, "load_runs")
     pages = read_table(spark, sf001, "response_pages")
