@@ -15,7 +15,7 @@ from costlake.llm.pieces import counted, default_vocabulary
 from costlake.llm.quality import fitted, scored
 from costlake.llm.secrets import masked
 from costlake.llm.similar import without_copies
-from costlake.llm.tables import read, stored
+from costlake.llm.tables import read, small_batches, stored
 
 #: Documents that score lower are rejected.
 LEAST_QUALITY = 0.3
@@ -23,17 +23,20 @@ LEAST_QUALITY = 0.3
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, fitted on the labelled ones, accepts."""
+    small_batches(spark)
     model = fitted(docs, read(spark, sf_dir, "labels"))
     return scored(docs, model).filter(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies (5-word shingles, 80% similar)."""
+    small_batches(spark)
     return without_copies(docs)
 
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets masked in their texts."""
+    small_batches(spark)
     return masked(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -44,6 +47,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def training_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every document in batches of similar length."""
+    small_batches(spark)
     return packed(stored(counted(docs.select("doc_id", "source", "text"), default_vocabulary()), "lengths"))
 
 
