@@ -2,7 +2,8 @@
 
 Documents link when their sets of word shingles are similar enough. Copies with equal sets become one
 node first. Nodes that could link meet in a group: two linked sets share one of their rarest shingles at
-least, so lines and passages that many documents have in common bring none together by themselves. Within a
+least, so lines and passages that many documents have in common bring none together by themselves. Short outlines of
+the sets then rule out most meetings, and only texts that could still link are moved. Within a
 group, sets are ordered so that similar ones lie together and are stored as blocks with their token union; the
 overlap of a document with a union bounds its similarity to every member, and only blocks that reach the
 threshold are opened.
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlake.llm.components import components
+from costlake.llm.outlines import outline, possible_meetings
 from costlake.llm.tables import read, sent, stored
 from costlake.llm.words import mix, shingle_sets
 from costlake.session import new_path
@@ -117,17 +119,18 @@ def _profiles(width: int, percent: int, common: Broadcast):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = Sizes(percent)
         for batch in batches:
-            counts, names, keys = [], [], []
+            counts, names, keys, outlines = [], [], [], []
             for shingles in shingle_sets(batch["text"], width):
                 counts.append(len(shingles))
                 names.append(set_name(shingles))
                 keys.append(set_keys(shingles, sizes, common.value).view(np.int64))
+                outlines.append(outline(shingles))
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["row_hash"], pa.array(counts, pa.int64()), pa.array(names, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                ["doc_id", "row_hash", "n_shingles", "node", "keys"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)), pa.array(outlines, pa.binary())],
+                ["doc_id", "row_hash", "n_shingles", "node", "keys", "outline"])
     return profile
 
 
@@ -227,9 +230,9 @@ def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     keyed_path = new_path(spark, "shingle-keys")
     common = spark.sparkContext.broadcast(common_shingles(docs, width))
     keyed = stored(docs.mapInArrow(_profiles(width, percent, common),
-                                   "doc_id long, row_hash long, n_shingles long, node long, keys array<long>"),
+                                   "doc_id long, row_hash long, n_shingles long, node long, keys array<long>, outline binary"),
                    "shingle-keys", keyed_path)
-    profile = stored(keyed.drop("keys"), "shingle-sets")
+    profile = stored(keyed.drop("keys", "outline"), "shingle-sets")
     nodes = profile.filter("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("row_hash").alias("example"))
     alone = keyed.filter("size(keys) > 0").groupBy("node").agg(F.first("keys").alias("keys"))
@@ -237,6 +240,10 @@ def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     meets = stored(alone.select("node", F.explode("keys").alias("key"))
                    .select("node", F.first("node").over(by_key).alias("leader"))
                    .filter("node != leader").distinct(), "meetings")
+    met = meets.select("node").union(meets.select("leader")).distinct()
+    outlines = (keyed.join(met, "node", "left_semi").groupBy("node")
+                .agg(F.first("n_shingles").alias("size"), F.first("outline").alias("outline")))
+    meets = possible_meetings(meets, outlines, percent)
     delete_own(spark, keyed_path)  # the largest table of the job, and no longer needed
     links = group_links(meets, _example_texts(docs, nodes, meets), width, percent)
     roots = components(links)
