@@ -47,8 +47,13 @@ EXACT = {
 #: Lengths of what has to be long enough: the value of an assignment, the whole access key.
 LEAST = {"assign": (2, ASSIGN_LENGTH), "access": (0, ACCESS_LENGTH)}
 
-#: Every place where an assignment with a long enough value begins, and the characters of values.
-ANY_ASSIGN = re.compile(f"(?={ASSIGN[:-2]}{{{ASSIGN_LENGTH}}}))", re.I | re.A)
+#: What a match of an assignment's rule looks like read backwards, which gives its start.
+BACKWARDS = re.compile(r"""[A-Za-z0-9+/_.=-]["']?\x20*[:=]\x20*["']?(?:drowssap|dwssap|terces|nekot|yek_?ipa)""", re.I | re.A)
+#: Lengths of the matches of the other rules, of which each has only one.
+TELLING = {"access": 5, "github": 5, "slack": 6, "private_key": 12, "web_token": 4}
+
+#: An assignment with a long enough value, and the characters of values.
+LONG_ASSIGN = re.compile(f"{ASSIGN[:-2]}{{{ASSIGN_LENGTH}}})", re.I | re.A)
 VALUE = re.compile("[A-Za-z0-9+/_.=-]+")
 
 _compiled: list[Automaton] = []
@@ -61,37 +66,55 @@ def automaton() -> Automaton:
     return _compiled[0]
 
 
-def inner_assignments(text: str) -> list[tuple[int, int, str]]:
+def inner_assignments(text: str, starts: list[int], outer: set[int]) -> list[tuple[int, int, str]]:
     """Assignments that begin inside an earlier one, as in ``secret: password: ...``, where the second name is the
-    first one's value."""
-    outer = {m.start() for m in EXACT["assign"].finditer(text)}
+    first one's value. ``starts`` has all assignments, ``outer`` those that begin inside no other."""
     found, end = [], 0
-    for m in ANY_ASSIGN.finditer(text):
+    for start in starts:
+        m = LONG_ASSIGN.match(text, start)
+        if m is None:
+            continue
         if m.start(2) >= end:  # else the value is the rest of the one before
             end = VALUE.match(text, m.start(2)).end()
-        if m.start() not in outer:
-            found.append((m.start(), end, "inner_assign"))
+        if start not in outer:
+            found.append((start, end, "inner_assign"))
     return found
 
 
 def text_spans(text: bytes, places: np.ndarray, bits: np.ndarray) -> list[tuple[int, int, str]]:
-    """Secrets of one text from the ends of matches in its bytes: start, end (exclusive) and kind in code
-    points, ordered by start, then kind."""
+    """Secrets of one text from the last bytes of the automaton's matches in it: start, end (exclusive) and kind in code
+    points, ordered by start, then kind. Each match is followed from its start; the rest of the text isn't searched."""
+    if not len(places):
+        return []
     found = []
-    decoded = text.decode("utf-8", "replace")
+    decoded = text.decode("utf-8")
+    if len(decoded) < len(text):
+        places = (np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80) - 1)[places]
+    mirrored = decoded[::-1] if (bits & 1).any() else ""
     for k, kind in enumerate(KINDS):
-        ends = places[(bits >> k) & 1 == 1]
-        if not len(ends):
+        lasts = places[(bits >> k) & 1 == 1]
+        if not len(lasts):
             continue
         if kind == "hex":  # it matches at every place of a run from the least length on
-            for run in np.split(ends, np.flatnonzero(np.diff(ends) > 1) + 1):
-                start = len(text[:run[0] - HEX_LENGTH + 1].decode("utf-8", "replace"))
-                found.append((start, start + int(run[-1] - run[0]) + HEX_LENGTH, kind))
+            breaks = np.flatnonzero(np.diff(lasts) > 1)
+            firsts = lasts[np.append(0, breaks + 1)] - HEX_LENGTH + 1
+            found += [(a, b, kind) for a, b in zip(firsts.tolist(), (lasts[np.append(breaks, -1)] + 1).tolist())]
+            continue
+        if kind == "assign":
+            starts = [len(decoded) - BACKWARDS.match(mirrored, len(decoded) - 1 - last).end() for last in lasts.tolist()]
         else:
-            group, least = LEAST.get(kind, (0, 0))
-            found += [(*m.span(), kind) for m in EXACT[kind].finditer(decoded) if len(m[group]) >= least]
-            if kind == "assign":
-                found += inner_assignments(decoded)
+            starts = (lasts - TELLING[kind] + 1).tolist()
+        group, least = LEAST.get(kind, (0, 0))
+        outer, end = set(), 0
+        for start in starts:
+            m = EXACT[kind].match(decoded, start) if start >= end else None
+            if m is not None:
+                outer.add(start)
+                end = m.end()
+                if len(m[group]) >= least:
+                    found.append((start, end, kind))
+        if kind == "assign":
+            found += inner_assignments(decoded, starts, outer)
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
