@@ -283,7 +283,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                          pa.array(reader.lengths), pa.array(sums, pa.int64()), pa.array([name] * n, pa.string())],
                         ["doc_id", "start", "n_tokens", "ids_crc32", "file"])
 
-    return placed.select("file", "start").repartition("file").mapInArrow(
+    # The rows are few and small, the files behind them are not: without a number, one task would read them all.
+    return placed.select("file", "start").repartition(max(files.count(), 1), "file").mapInArrow(
         documents, "doc_id long, start long, n_tokens long, ids_crc32 long, file string")
 
 
