@@ -15,7 +15,8 @@ from costlake.llm.pieces import counted, default_vocabulary
 from costlake.llm.quality import fitted, scored
 from costlake.llm.secrets import masked
 from costlake.llm.similar import without_copies
-from costlake.llm.tables import read, small_batches, stored
+from costlake.llm.tables import read, stored
+from costlake.session import small_batches
 
 #: Documents that score lower are rejected.
 LEAST_QUALITY = 0.3

@@ -2,58 +2,111 @@
 
 Each export file is one ``csv_text`` value. Splitting a file into records
 (quotes, doubled quotes, line breaks inside quotes, CRLF, byte-order mark)
-runs in an Arrow-batched pandas UDF with Python's csv reader, one file per
-value; everything after that, binding values by header name, typing and
-quarantining, is Spark expressions over the exploded records.
+runs over Arrow batches with Python's csv reader, which reads a file line by
+line and hands its records on a few at a time, so memory does not grow with
+the files; typing and quarantining are Spark expressions over the records.
 """
 
 from __future__ import annotations
 
 import csv
-import re
+import io
+import sys
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costlake.schema import EXPORT_COLUMNS, EXPORT_COLUMN_NAMES
+from costlake.session import small_batches
 from costlake.sources.tables import read_table
 
-RECORDS = T.ArrayType(T.ArrayType(T.StringType()))
 # Date layouts accepted in export files.
 DATE_FORMATS = ["yyyy-MM-dd", "MM/dd/yyyy"]
 # Numbers are written in decimal or exponent notation.
 NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Records, and characters in them, that are handed on at a time.
+BATCH_RECORDS, BATCH_CHARS = 2000, 4 << 20
 # Stands for a carriage return that ends no line while a file is split.
 _LONE_CR = "\ue00d"
 
 
-def split_csv(text: str | None) -> list[list[str | None]] | None:
-    """Header and records of one CSV file; empty fields become None, blank lines at the end are no records.
+def csv_rows(lines: Iterable[str], size: int) -> Iterator[list[str | None]]:
+    """Header and records of one CSV file of at most ``size`` characters, given by its lines.
 
-    Records end with LF or CRLF; fields may have any length.
+    Empty fields become None, blank lines at the end are no records. Records end with LF or CRLF; fields may have any length.
     """
-    if text is None:
-        return None
-    if text.startswith("﻿"):
-        text = text[1:]
-    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
-    lone = re.search("\r(?!\n)", text) is not None
-    lines = re.sub("\r(?!\n)", _LONE_CR, text).split("\n") if lone else text.split("\n")
-    out = []
-    for rec in csv.reader((line + "\n" for line in lines), strict=False):
-        values = [v.replace(_LONE_CR, "\r") for v in rec] if lone else rec
-        out.append([v if v != "" else None for v in values] or [None])
-    while out and out[-1] == [None]:
-        out.pop()
-    return out
-
-
-@F.pandas_udf(RECORDS)
-def csv_records(texts: pd.Series) -> pd.Series:
-    """Vectorised ``split_csv`` over a batch of files."""
-    return texts.map(split_csv)
+    csv.field_size_limit(max(csv.field_size_limit(), size + 1))
+    lone = False
+
+    def marked() -> Iterator[str]:
+        nonlocal lone
+        line = "\n"
+        for k, line in enumerate(lines):
+            text = line.removesuffix("\n")
+            if k == 0:
+                text = text.removeprefix("\ufeff")
+            if "\r" in text:
+                ended = text.endswith("\r") and line.endswith("\n")
+                text = text[:-1].replace("\r", _LONE_CR) + "\r" if ended else text.replace("\r", _LONE_CR)
+                lone = lone or _LONE_CR in text
+            yield text + "\n"
+        if line.endswith("\n"):
+            yield "\n"
+
+    blank = 0
+    for rec in csv.reader(marked(), strict=False):
+        values = [v.replace(_LONE_CR, "\r") or None for v in rec] if lone else [v or None for v in rec]
+        lone = False
+        if values in ([], [None]):
+            blank += 1
+            continue
+        for _ in range(blank):
+            yield [None]
+        blank = 0
+        yield values
+
+
+def split_csv(text: str | None) -> list[list[str | None]] | None:
+    """Header and records of one CSV file (see ``csv_rows``)."""
+    return None if text is None else list(csv_rows(io.StringIO(text, newline="\n"), len(text)))
+
+
+def _file_rows(text: pa.Scalar) -> Iterator[list[str | None]]:
+    """``csv_rows`` of an Arrow text, decoded as it is read; none for null."""
+    if text.is_valid:
+        data = text.as_buffer()
+        yield from csv_rows(io.TextIOWrapper(pa.BufferReader(data), encoding="utf-8", newline="\n"), data.size)
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of files, with the file's other columns, record_no and the text found for each export column."""
+    for files in batches:
+        rows: list[tuple] = []
+        chars = 0
+
+        def table() -> pa.RecordBatch:
+            at, number, *values = zip(*rows)
+            own = files.drop_columns(["csv_text"]).take(pa.array(at, pa.int64()))
+            return pa.RecordBatch.from_arrays(
+                [*own.columns, pa.array(number, pa.int32()), *[pa.array(v, pa.string()) for v in values]],
+                [*own.schema.names, "record_no", *EXPORT_COLUMN_NAMES])
+
+        for at, text in enumerate(files["csv_text"]):
+            records = _file_rows(text)
+            header = next(records, [])
+            places = [header.index(name) if name in header else sys.maxsize for name in EXPORT_COLUMN_NAMES]
+            for number, rec in enumerate(records, 1):
+                values = [rec[p] if p < len(rec) else None for p in places]
+                rows.append((at, number, *values))
+                chars += sum(len(v) for v in values if v)
+                if len(rows) >= BATCH_RECORDS or chars >= BATCH_CHARS:
+                    yield table()
+                    rows, chars = [], 0
+        if rows:
+            yield table()
 
 
 def _typed(raw: Column, kind: str) -> Column:
@@ -64,10 +117,10 @@ def _typed(raw: Column, kind: str) -> Column:
     return raw
 
 
-@F.pandas_udf(T.LongType())
-def csv_record_count(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(T.LongType())
+def csv_record_count(texts: pa.Array) -> pa.Array:
     """Records of each file, without its header."""
-    return texts.map(lambda t: max(0, len(split_csv(t) or []) - 1))
+    return pa.array([max(0, sum(1 for _ in _file_rows(text)) - 1) for text in texts], pa.int64())
 
 
 def export_records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -75,21 +128,20 @@ def export_records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Whole files are heavy rows, so they are dealt evenly over tasks by their id before they are split.
     """
-    parsed = files.select("file_id", *keep, "csv_text").repartition("file_id").select(
-        "file_id", *keep, csv_records("csv_text").alias("_recs"))
-    recs = parsed.select("file_id", *keep, F.col("_recs")[0].alias("_header"),
-                         F.posexplode(F.slice("_recs", 2, 1 << 30)).alias("_pos", "_rec"))
+    small_batches(files.sparkSession)
+    dealt = files.select("file_id", *keep, "csv_text").repartition("file_id")
+    schema = T.StructType([*[f for f in dealt.schema if f.name != "csv_text"], T.StructField("record_no", T.IntegerType()),
+                           *[T.StructField(name, T.StringType()) for name in EXPORT_COLUMN_NAMES]])
     cols = []
     fails = []
     for name, kind in EXPORT_COLUMNS:
-        at = F.array_position("_header", F.lit(name)).cast("int")
-        raw = F.when(at > 0, F.get("_rec", at - 1))
+        raw = F.col(name)
         typed = _typed(raw, kind)
         cols.append(typed.alias(name))
         if kind != "string":
             fails.append(F.when(raw.isNotNull() & typed.isNull(), F.lit(name)))
-    return recs.select("file_id", *keep, (F.col("_pos") + 1).cast("int").alias("record_no"), *cols,
-                       F.filter(F.array(*fails), lambda x: x.isNotNull()).alias("_bad_columns"))
+    return dealt.mapInArrow(_records, schema).select(
+        "file_id", *keep, "record_no", *cols, F.filter(F.array(*fails), lambda x: x.isNotNull()).alias("_bad_columns"))
 
 
 def typed_export_rows(files: DataFrame) -> DataFrame:
@@ -117,6 +169,7 @@ def export_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_inventory(files: DataFrame) -> DataFrame:
     """export_file_stats: records (quarantined included, 0 when header-only) and KB per file."""
+    small_batches(files.sparkSession)
     return (files.select("file_id", "file_name", "written_at", "csv_text").repartition("file_id")
             .select("file_id", "file_name", "written_at", csv_record_count(F.coalesce("csv_text", F.lit(""))).alias("records"),
                     (F.octet_length("csv_text") / 1024.0).alias("kb")))

@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from costlake.jobs.csv_load import DAILY_FILE_SCHEMA, csv_store_state, replay_csv_runs
 from costlake.schema import DAILY_COLUMNS, EXPORT_COLUMN_NAMES
 from costlake.sinks.csv_store import CsvStore
-from costlake.sources.exports import file_inventory, header_drift, quarantined_records, split_csv, \
-    typed_export_rows
+from costlake.sources.exports import BATCH_RECORDS, _records, file_inventory, header_drift, quarantined_records, \
+    split_csv, typed_export_rows
 from costlake.sources.tables import read_table
 
 FILE_SCHEMA = "file_id bigint, file_name string, scope string, period_label string, written_at timestamp, csv_text string"
@@ -101,3 +102,13 @@ def test_export_records_match_duckdb_csv_reader(spark, sf001, scratch):
         for col in ["SubscriptionId", "ResourceId", "CostCenter", "Tags", "InvoiceSectionName", "ResourceName"]:
             if col in rec:
                 assert rows[key][col] == (rec[col] if rec[col] != "" else None), (key, col)
+
+
+def test_a_long_file_is_handed_on_in_parts():
+    # A made-up export file of more records than are handed on at a time, behind one without any.
+    text = "Quantity,ResourceName\n" + '1.5,"two\nlines"\n' * (2 * BATCH_RECORDS + 1)
+    files = pa.RecordBatch.from_pydict({"file_id": [1, 2], "csv_text": ["Date\n", text]})
+    parts = list(_records(iter([files])))
+    assert [p.num_rows for p in parts] == [BATCH_RECORDS, BATCH_RECORDS, 1]
+    assert parts[2].select(["file_id", "record_no", "Quantity", "ResourceName", "Date"]).to_pylist() == [
+        {"file_id": 2, "record_no": 2 * BATCH_RECORDS + 1, "Quantity": "1.5", "ResourceName": "two\nlines", "Date": None}]
