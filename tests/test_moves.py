@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlake.jobs.line_items import latest_by_date, latest_export_rows
+from costlake.jobs.line_items import changes_between, latest_by_date, latest_export_rows
 from costlake.schema import EXPORT_COLUMNS
 
 
@@ -34,3 +34,11 @@ def test_latest_rows_lie_by_date_after_one_move(spark):
     assert sorted(found.collect(), key=repr) == sorted(latest_export_rows(rows).collect(), key=repr)
     parts = found.select("Date", F.spark_partition_id().alias("part")).distinct().collect()
     assert len(parts) == len({r["Date"] for r in parts}) == 4
+
+
+def test_a_change_feed_moves_its_rows_once(spark):
+    start = dt.datetime(1970, 1, 1)
+    found = changes_between(export_rows(spark), start, start + dt.timedelta(hours=1))
+    assert moves(found) == 1
+    assert sorted((r["ResourceId"], r["change"], r["old_cost"], r["new_cost"]) for r in found.collect()) == [
+        (str(k), "update", float(k), float(20 + k)) for k in range(5)]
