@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlake.jobs.line_items import changes_between, latest_by_date, latest_export_rows
+from costlake.jobs.line_items import changes_between, latest_by_date, latest_export_rows, load_export_batch
 from costlake.schema import EXPORT_COLUMNS
+from costlake.sinks.table import PartitionedTable
 
 
 def export_rows(spark) -> DataFrame:
@@ -42,3 +43,8 @@ def test_a_change_feed_moves_its_rows_once(spark):
     assert moves(found) == 1
     assert sorted((r["ResourceId"], r["change"], r["old_cost"], r["new_cost"]) for r in found.collect()) == [
         (str(k), "update", float(k), float(20 + k)) for k in range(5)]
+
+
+def test_a_first_batch_may_be_empty(spark, scratch):
+    load = load_export_batch(PartitionedTable(spark, f"{scratch}/items"), export_rows(spark).where("row_no < 0"))
+    assert (load.incoming_rows, load.kept_rows, load.touched_dates) == (0, 0, [])
