@@ -10,7 +10,7 @@ from costlake.functions.tags import tag_map, tag_state
 from costlake.functions.text import folded, strip_ws
 from costlake.operators.dedup import keep_last
 from costlake.reports.common import line_items
-from costlake.schema import EXPORT_ROW_KEY, LINE_ITEM_KEY
+from costlake.schema import EXPORT_ROW_KEY, EXPORT_ROW_ORDER, LINE_ITEM_KEY
 from costlake.sources.tables import read_table
 
 
@@ -69,19 +69,24 @@ def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keys seen more than once in the exports: copies, restatements and the kept row.
 
     Rows equal in (export_id, row_no) are whole-row copies, so the rows are
-    first collapsed per (key, export_id, row_no) with their copy count; that
-    partial aggregation is what shuffles, and distinct whole rows are then
-    the collapsed rows of a key.
+    first collapsed per (key, export_id, row_no) with their copy count, and
+    distinct whole rows are then the collapsed rows of a key. The rows move
+    once, by key, for both steps.
     """
-    lines = read_table(spark, folder, "usage_lines")
+    return duplicate_lines(read_table(spark, folder, "usage_lines"))
+
+
+def duplicate_lines(usage_lines: DataFrame) -> DataFrame:
+    """duplicate_line_report over the given export rows."""
+    lines = usage_lines.select(*EXPORT_ROW_KEY, *EXPORT_ROW_ORDER, "CostInBillingCurrency").repartition(*EXPORT_ROW_KEY)
     per_row = lines.groupBy(*EXPORT_ROW_KEY, "export_id", "row_no").agg(
         F.count(F.lit(1)).alias("copies"), F.first("exported_at").alias("exported_at"),
         F.first("CostInBillingCurrency").alias("cost"))
     kept = F.max(F.struct("exported_at", "export_id", "row_no"))
     out = per_row.groupBy(*EXPORT_ROW_KEY).agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_distinct("export_id").alias("exports"), F.count_distinct("cost").alias("costs"),
-        kept.alias("_k"))
+        F.size(F.collect_set("export_id")).cast("bigint").alias("exports"),
+        F.size(F.collect_set("cost")).cast("bigint").alias("costs"), kept.alias("_k"))
     return out.where("rows > 1").select(*EXPORT_ROW_KEY, "rows", "distinct_rows", "exports", "costs",
                                         F.col("_k.export_id").alias("kept_export_id"),
                                         F.col("_k.row_no").alias("kept_row_no"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlake.jobs.line_items import changes_between, latest_by_date, latest_export_rows, load_export_batch
+from costlake.reports.quality import duplicate_lines
 from costlake.schema import EXPORT_COLUMNS
 from costlake.sinks.table import PartitionedTable
 
@@ -48,3 +49,10 @@ def test_a_change_feed_moves_its_rows_once(spark):
 def test_a_first_batch_may_be_empty(spark, scratch):
     load = load_export_batch(PartitionedTable(spark, f"{scratch}/items"), export_rows(spark).where("row_no < 0"))
     assert (load.incoming_rows, load.kept_rows, load.touched_dates) == (0, 0, [])
+
+
+def test_a_duplicate_report_moves_its_rows_once(spark):
+    found = duplicate_lines(export_rows(spark))
+    assert moves(found) == 1
+    assert sorted((int(r["ResourceId"]), r["rows"], r["distinct_rows"], r["exports"], r["costs"], r["kept_export_id"])
+                  for r in found.collect()) == [(k, 4, 3, 3, 3 if k < 5 else 1, 2) for k in range(20)]
