@@ -11,6 +11,8 @@ from costlake.jobs.line_items import changes_between, latest_by_date, latest_exp
 from costlake.reports.quality import duplicate_lines
 from costlake.schema import EXPORT_COLUMNS
 from costlake.sinks.table import PartitionedTable
+from costlake.streaming.source import run_until_caught_up, table_stream
+from costlake.streaming.volume import start_hourly_partials
 
 
 def export_rows(spark) -> DataFrame:
@@ -56,3 +58,11 @@ def test_a_duplicate_report_moves_its_rows_once(spark):
     assert moves(found) == 1
     assert sorted((int(r["ResourceId"]), r["rows"], r["distinct_rows"], r["exports"], r["costs"], r["kept_export_id"])
                   for r in found.collect()) == [(k, 4, 3, 3, 3 if k < 5 else 1, 2) for k in range(20)]
+
+
+def test_hourly_partials_of_a_day_lie_in_one_file(spark, scratch):
+    export_rows(spark).write.parquet(f"{scratch}/in/usage_lines.parquet")
+    run_until_caught_up(start_hourly_partials(table_stream(spark, f"{scratch}/in", "usage_lines"), f"{scratch}/hours", f"{scratch}/progress"))
+    stored = PartitionedTable(spark, f"{scratch}/hours", partition="_day")
+    assert stored.file_count_by_partition() == {"_day=1970-01-01": 1}
+    assert sorted(r["rows"] for r in stored.read().collect()) == [20, 20, 40]
