@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlake.jobs.line_items import changes_between, latest_by_date, latest_export_rows, load_export_batch
+from costlake.operators import layout
 from costlake.reports.quality import duplicate_lines
 from costlake.schema import EXPORT_COLUMNS
 from costlake.sinks.table import PartitionedTable
@@ -66,3 +67,11 @@ def test_hourly_partials_of_a_day_lie_in_one_file(spark, scratch):
     stored = PartitionedTable(spark, f"{scratch}/hours", partition="_day")
     assert stored.file_count_by_partition() == {"_day=1970-01-01": 1}
     assert sorted(r["rows"] for r in stored.read().collect()) == [20, 20, 40]
+
+
+def test_many_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(layout, "SHARE_ROWS", 2)
+    rows = export_rows(spark)
+    found = latest_by_date(rows)
+    assert found.rdd.getNumPartitions() == 80
+    assert sorted(found.collect(), key=repr) == sorted(latest_export_rows(rows).collect(), key=repr)
