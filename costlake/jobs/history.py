@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from costlake.functions import money_sum
 from costlake.operators.dedup import keep_last
+from costlake.operators.layout import date_sizes, dealt_by_date
 from costlake.schema import DAILY_KEY, EXPORT_COLUMN_NAMES, EXPORT_ROW_ORDER, LINE_ITEM_KEY, PARTITION_COLUMN
 from costlake.session import new_path
 from costlake.sinks.table import PartitionedTable
@@ -21,27 +22,30 @@ VERSION_COLUMNS = [*EXPORT_COLUMN_NAMES, "_source_scope", PARTITION_COLUMN, "ver
 
 def sightings(usage_lines: DataFrame, columns: list[str]) -> DataFrame:
     """One row per charge and export time: the given export columns, the charge's key and the order columns."""
-    named = usage_lines.select(*columns, F.col("source_scope").alias("_source_scope"), F.col("Date").alias(PARTITION_COLUMN),
-                               *EXPORT_ROW_ORDER)
-    return _last_per_moment(named)
+    return _last_per_moment(_keyed(usage_lines, columns), LINE_ITEM_KEY)
 
 
-def _last_per_moment(rows: DataFrame) -> DataFrame:
-    return keep_last(rows, [*LINE_ITEM_KEY, "exported_at"], ["export_id", "row_no"])
+def _keyed(usage_lines: DataFrame, columns: list[str]) -> DataFrame:
+    return usage_lines.select(*columns, F.col("source_scope").alias("_source_scope"), F.col("Date").alias(PARTITION_COLUMN),
+                              *EXPORT_ROW_ORDER)
+
+
+def _last_per_moment(rows: DataFrame, charge: list[str]) -> DataFrame:
+    return keep_last(rows, [*charge, "exported_at"], ["export_id", "row_no"])
 
 
 # -- versions of charges ---------------------------------------------------------
 
-def versions_of(seen: DataFrame) -> DataFrame:
-    """The versions of every charge from its sightings.
+def versions_of(seen: DataFrame, key: list[str] = LINE_ITEM_KEY) -> DataFrame:
+    """The versions of every charge, told apart by ``key``, from its sightings.
 
     A sighting starts a version unless all its export columns equal those of the sighting before. ``_seen`` keeps the
     order columns of a version's sightings, from which ``seen_again`` restores them.
     """
-    charge = Window.partitionBy(*LINE_ITEM_KEY).orderBy("exported_at")
+    charge = Window.partitionBy(*key).orderBy("exported_at")
     content = F.struct(*EXPORT_COLUMN_NAMES)
     starts = F.when(content.eqNullSafe(F.lag(content).over(charge)), 0).otherwise(1)
-    version = Window.partitionBy(*LINE_ITEM_KEY, "version")
+    version = Window.partitionBy(*key, "version")
     return (seen.withColumn("_starts", starts).withColumn("version", F.sum("_starts").over(charge).cast("int"))
             .withColumn("_seen", F.collect_list(F.struct(*EXPORT_ROW_ORDER)).over(version))
             .where("_starts = 1")
@@ -62,9 +66,13 @@ def add_exports(history: PartitionedTable, usage_lines: DataFrame) -> list:
     nothing.
     """
     def merged(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return versions_of(batch if current is None else _last_per_moment(seen_again(current).unionByName(batch)))
+        rows = batch if current is None else seen_again(current).unionByName(batch)
+        # Rows are dealt out by date once, to find sightings and versions and to write them.
+        dealt = dealt_by_date(rows, date_sizes(rows, PARTITION_COLUMN), PARTITION_COLUMN, LINE_ITEM_KEY)
+        charge = [*LINE_ITEM_KEY, "_share"]
+        return versions_of(_last_per_moment(dealt, charge), charge)
 
-    return history.update(sightings(usage_lines, EXPORT_COLUMN_NAMES), merged)
+    return history.update(_keyed(usage_lines, EXPORT_COLUMN_NAMES), merged, laid_out=True)
 
 
 def versions_at(history: DataFrame, moment) -> DataFrame:

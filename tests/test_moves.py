@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costlake.jobs.history import add_exports
 from costlake.jobs.line_items import changes_between, latest_by_date, latest_export_rows, load_export_batch
 from costlake.operators import layout
 from costlake.reports.quality import duplicate_lines
@@ -61,6 +62,21 @@ def test_a_duplicate_report_moves_its_rows_once(spark):
                   for r in found.collect()) == [(k, 4, 3, 3, 3 if k < 5 else 1, 2) for k in range(20)]
 
 
+def test_exports_added_to_a_history_move_once(spark, scratch, monkeypatch):
+    history = PartitionedTable(spark, f"{scratch}/history")
+    add_exports(history, export_rows(spark).where("export_id < 2"))
+    found = []
+    update = PartitionedTable.update
+
+    def watched(table, batch, combine, **how):
+        return update(table, batch, lambda *sides: found.append(combine(*sides)) or found[-1], **how)
+
+    monkeypatch.setattr(PartitionedTable, "update", watched)
+    add_exports(history, export_rows(spark).where("export_id = 2"))
+    assert moves(found[0]) == 2  # the rows, and the number of rows of each date
+    assert history.read().count() == 20 + 2 * 5
+
+
 def test_hourly_partials_of_a_day_lie_in_one_file(spark, scratch):
     export_rows(spark).write.parquet(f"{scratch}/in/usage_lines.parquet")
     run_until_caught_up(start_hourly_partials(table_stream(spark, f"{scratch}/in", "usage_lines"), f"{scratch}/hours", f"{scratch}/progress"))
