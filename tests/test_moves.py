@@ -13,6 +13,7 @@ from costlake.operators import layout
 from costlake.reports.quality import duplicate_lines
 from costlake.schema import EXPORT_COLUMNS
 from costlake.sinks.table import PartitionedTable
+from costlake.sources.tables import read_table
 from costlake.streaming.source import run_until_caught_up, table_stream
 from costlake.streaming.volume import start_hourly_partials
 
@@ -85,6 +86,19 @@ def test_hourly_partials_of_a_day_lie_in_one_file(spark, scratch):
     assert sorted(r["rows"] for r in stored.read().collect()) == [20, 20, 40]
 
 
+def test_a_task_reads_a_small_share_of_a_table(spark, scratch):
+    export_rows(spark).write.parquet(f"{scratch}/usage_lines.parquet")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        for given, used in (("128m", str(16 << 20)), ("1m", "1m")):
+            spark.conf.set(key, given)
+            assert read_table(spark, scratch, "usage_lines").count() == 80
+            assert spark.conf.get(key) == used
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_many_rows_are_dealt_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(layout, "SHARE_ROWS", 2)
     rows = export_rows(spark)
