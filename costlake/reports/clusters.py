@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from costlake.functions import money_sum
 from costlake.reports.common import line_items
+from costlake.session import work_dir
 
 
 def cost_shapes(items: DataFrame) -> DataFrame:
@@ -22,8 +23,7 @@ def cost_shapes(items: DataFrame) -> DataFrame:
     rows = (items.where(F.col("ResourceId").isNotNull())
             .select(F.lower("ResourceId").alias("resource"), "_cost_date",
                     F.greatest(F.col("CostInBillingCurrency"), F.lit(0.0)).alias("c")))
-    first = rows.agg(F.min("_cost_date")).first()[0]
-    last = rows.agg(F.max("_cost_date")).first()[0]
+    first, last = rows.agg(F.min("_cost_date"), F.max("_cost_date")).first()
     if first is None:
         return rows.sparkSession.createDataFrame([], "resource string, features array<double>, cost double, "
                                                      "active_days int")
@@ -44,9 +44,12 @@ def cost_shapes(items: DataFrame) -> DataFrame:
 def resource_usage_clusters(spark: SparkSession, folder: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Each resource's cluster by daily cost shape, with its cost and active days."""
     shapes = cost_shapes(line_items(spark, folder)).withColumn("v", array_to_vector("features"))
-    n = shapes.count()
+    # K-means reads the shapes many times, so they are stored, one row per resource, rather than found again from the exports.
+    work_dir(spark)
+    vectors = shapes.select("v").checkpoint()
+    n = vectors.count()
     if n == 0:
         return shapes.select("resource", F.lit(0).alias("cluster"), "cost", "active_days")
-    model = KMeans(k=min(k, n), seed=seed, featuresCol="v", predictionCol="cluster").fit(shapes)
+    model = KMeans(k=min(k, n), seed=seed, featuresCol="v", predictionCol="cluster").fit(vectors)
     return model.transform(shapes).select("resource", F.col("cluster").cast("int").alias("cluster"), "cost",
                                           "active_days")

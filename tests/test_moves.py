@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from costlake.jobs.history import add_exports
 from costlake.jobs.line_items import changes_between, latest_by_date, latest_export_rows, load_export_batch
 from costlake.operators import layout
+from costlake.reports import clusters
 from costlake.reports.quality import duplicate_lines
 from costlake.schema import EXPORT_COLUMNS
 from costlake.sinks.table import PartitionedTable
@@ -78,6 +79,20 @@ def test_exports_added_to_a_history_move_once(spark, scratch, monkeypatch):
     assert history.read().count() == 20 + 2 * 5
 
 
+def test_usage_clusters_look_at_the_costs_twice(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def cost(k):
+        seen.add(1)
+        return float(k)
+
+    items = export_rows(spark).select("ResourceId", F.col("Date").alias("_cost_date"), cost("row_no").alias("CostInBillingCurrency"))
+    monkeypatch.setattr(clusters, "line_items", lambda *_: items)
+    assert clusters.resource_usage_clusters(spark, "").count() == 19  # one resource costs nothing
+    assert seen.value == 160  # for the clusters, and for the result
+
+
 def test_hourly_partials_of_a_day_lie_in_one_file(spark, scratch):
     export_rows(spark).write.parquet(f"{scratch}/in/usage_lines.parquet")
     run_until_caught_up(start_hourly_partials(table_stream(spark, f"{scratch}/in", "usage_lines"), f"{scratch}/hours", f"{scratch}/progress"))
