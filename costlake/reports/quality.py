@@ -114,17 +114,19 @@ def malformed_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_key_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Tag keys folded by case and padding, with spellings and values seen."""
-    items = line_items(spark, folder).where(tag_state("Tags").isin("ok", "empty_object"))
-    pairs = items.select(*LINE_ITEM_KEY, F.explode(tag_map("Tags")).alias("k", "v")).select(
-        *LINE_ITEM_KEY, F.lower(strip_ws("k")).alias("tag_key"), F.col("k").alias("spelling"),
-        folded("v").alias("value"))
-    carriers = (pairs.select(*LINE_ITEM_KEY, "tag_key").distinct()
-                .groupBy("tag_key").agg(F.count(F.lit(1)).alias("rows")))
-    seen = pairs.groupBy("tag_key").agg(
-        F.sort_array(F.collect_set("spelling")).alias("spellings"),
+    """Tag keys folded by case and padding, with spellings and values seen.
+
+    A line item may spell one key in several ways and counts at the first of them, so items need not be told apart again.
+    """
+    items = line_items(spark, folder).where(tag_state("Tags").isin("ok", "empty_object")).select(tag_map("Tags").alias("tags"))
+    keys = F.transform(F.map_keys("tags"), lambda k: F.lower(strip_ws(k)))
+    tags = items.select(keys.alias("keys"), F.posexplode("tags").alias("at", "spelling", "v")).select(
+        F.get("keys", "at").alias("tag_key"), "spelling", folded("v").alias("value"),
+        (F.array_position("keys", F.get("keys", "at")) == F.col("at") + 1).cast("bigint").alias("first"))
+    seen = tags.groupBy("tag_key", "spelling", "value").agg(F.sum("first").alias("rows"))
+    return seen.groupBy("tag_key").agg(
+        F.sum("rows").alias("rows"), F.sort_array(F.collect_set("spelling")).alias("spellings"),
         F.count_distinct("value").alias("values"), F.min("value").alias("sample_value"))
-    return carriers.join(seen, "tag_key").select("tag_key", "rows", "spellings", "values", "sample_value")
 
 
 def retired_scope_activity(spark: SparkSession, folder: str) -> DataFrame:

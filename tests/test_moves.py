@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from costlake.jobs.history import add_exports
 from costlake.jobs.line_items import changes_between, latest_by_date, latest_export_rows, load_export_batch
 from costlake.operators import layout
-from costlake.reports import clusters
+from costlake.reports import clusters, quality
 from costlake.reports.quality import duplicate_lines
 from costlake.schema import EXPORT_COLUMNS
 from costlake.sinks.table import PartitionedTable
@@ -120,3 +120,14 @@ def test_many_rows_are_dealt_to_more_tasks(spark, monkeypatch):
     found = latest_by_date(rows)
     assert found.rdd.getNumPartitions() == 80
     assert sorted(found.collect(), key=repr) == sorted(latest_export_rows(rows).collect(), key=repr)
+
+
+def test_tag_keys_are_counted_without_telling_items_apart_again(spark, monkeypatch):
+    texts = ['{"Team": "a", "team ": "B"}', '{"team": "b"}', '{"team": ""}', '{"env": null}', "{}", "no tags", None]  # made up for the test
+    items = spark.createDataFrame([(str(k), t) for k, t in enumerate(texts)], "ResourceId string, Tags string").select(
+        "Tags", "ResourceId", *[F.lit(None).cast("string").alias(c) for c in quality.LINE_ITEM_KEY if c != "ResourceId"])
+    monkeypatch.setattr(quality, "line_items", lambda *_: items)
+    found = quality.tag_key_inventory(spark, "")
+    assert "ResourceId" not in found._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
+    assert sorted(map(tuple, found.collect())) == [
+        ("env", 1, ["env"], 0, None), ("team", 3, ["Team", "team", "team "], 2, "a")]
