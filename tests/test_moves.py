@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def test_latest_rows_lie_by_date_after_one_move(spark):
     assert len(parts) == len({r["Date"] for r in parts}) == 4
 
 
+def test_alike_rows_move_side_by_side(spark):
+    plan = latest_by_date(export_rows(spark))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(Date#\d+, _share[^\n]*\n[^\n]*Sort \[Date#\d+ ASC NULLS FIRST, source_scope", plan)
+
+
 def test_a_change_feed_moves_its_rows_once(spark):
     start = dt.datetime(1970, 1, 1)
     found = changes_between(export_rows(spark), start, start + dt.timedelta(hours=1))
