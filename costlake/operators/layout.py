@@ -20,14 +20,13 @@ def dealt_by_date(rows: DataFrame, sizes: DataFrame, date: str, keys: Sequence[s
     """``rows`` with each date's rows in one task, or, where they are many, in several by ``keys``.
 
     ``sizes`` are the rows' ``date_sizes``. The added column ``_share`` numbers a date's tasks; windows over ``date``,
-    ``_share`` and more columns move no rows again. There are more tasks than usual where the rows are many.
+    ``_share`` and more columns move no rows again. The number of tasks follows that of the rows.
     Each task sorts its rows before they move, by the last of ``keys`` first: neighbours then have most texts in common,
     and compress to less.
     """
     share = F.pmod(F.xxhash64(*keys), F.ceil(F.col("_rows") / SHARE_ROWS)).alias("_share")
     dealt = rows.join(F.broadcast(sizes), rows[date].eqNullSafe(sizes["_day"])).select(*rows.columns, share)
     dealt = dealt.sortWithinPartitions(date, *reversed([k for k in keys if k != date]))
+    # Left to itself, adaptive execution joins tasks by their compressed size, and then sorts what memory can't hold.
     tasks = 2 * -(-(sizes.agg(F.sum("_rows")).first()[0] or 0) // SHARE_ROWS)
-    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return dealt.repartition(tasks, date, "_share")
-    return dealt.repartition(date, "_share")
+    return dealt.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), date, "_share")

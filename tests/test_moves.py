@@ -128,6 +128,11 @@ def test_many_rows_are_dealt_to_more_tasks(spark, monkeypatch):
     assert sorted(found.collect(), key=repr) == sorted(latest_export_rows(rows).collect(), key=repr)
 
 
+def test_tasks_follow_the_rows_however_small_they_compress(spark, monkeypatch):
+    monkeypatch.setattr(layout, "SHARE_ROWS", 20)
+    assert latest_by_date(export_rows(spark)).rdd.getNumPartitions() == 8
+
+
 def test_tag_keys_are_counted_without_telling_items_apart_again(spark, monkeypatch):
     texts = ['{"Team": "a", "team ": "B"}', '{"team": "b"}', '{"team": ""}', '{"env": null}', "{}", "no tags", None]  # made up for the test
     items = spark.createDataFrame([(str(k), t) for k, t in enumerate(texts)], "ResourceId string, Tags string").select(
